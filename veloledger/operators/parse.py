@@ -77,7 +77,7 @@ def materialize(df: DataFrame, column: Column, name: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(column.alias(name)))))
 
 
-def parse_gbfs(messages: DataFrame, feed: str) -> DataFrame:
+def parse_gbfs(messages: DataFrame, feed: str, keep_variant: bool = False) -> DataFrame:
     """Add ``reason`` (NULL when valid) and ``records`` to bike-feed messages.
 
     ``records`` is the array of typed record structs of a valid message, one
@@ -106,9 +106,10 @@ def parse_gbfs(messages: DataFrame, feed: str) -> DataFrame:
         raw = _raw_services(F.col("body"), records_key)
         records = F.zip_with(records, raw, lambda r, s: r.withField(
             "eightd_station_services", s["eightd_station_services"]))
-    return (parsed.withColumn("reason", reason)
-            .withColumn("records", F.when(F.col("reason").isNull(), records))
-            .drop("_v", "_r"))
+    out = (parsed.withColumn("reason", reason)
+           .withColumn("records", F.when(F.col("reason").isNull(), records))
+           .drop("_r"))
+    return out if keep_variant else out.drop("_v")
 
 
 def gbfs_rows(parsed: DataFrame, feed: str) -> DataFrame:
@@ -123,7 +124,7 @@ def gbfs_rows(parsed: DataFrame, feed: str) -> DataFrame:
             .select(*names, EXTRACTED_AT))
 
 
-def parse_weather(messages: DataFrame) -> DataFrame:
+def parse_weather(messages: DataFrame, keep_variant: bool = False) -> DataFrame:
     """Add ``reason`` (NULL when valid) and the typed weather columns."""
     df = materialize(messages, F.try_parse_json(F.col("body")), "_v")
     values = {name: J.field(F.col("_v"), path) for name, path, _, _ in WEATHER_FIELDS}
@@ -138,7 +139,8 @@ def parse_weather(messages: DataFrame) -> DataFrame:
               .when(~all_required, F.lit("missing_field"))
               .when(~type_ok, F.lit("bad_type")))
     typed = [J.value(values[name], kind).alias(name) for name, _, kind, _ in WEATHER_FIELDS]
-    return df.select("*", reason.alias("reason"), *typed).drop("_v")
+    out = df.select("*", reason.alias("reason"), *typed)
+    return out if keep_variant else out.drop("_v")
 
 
 def weather_rows(parsed: DataFrame) -> DataFrame:
@@ -148,11 +150,11 @@ def weather_rows(parsed: DataFrame) -> DataFrame:
             .select(*names, F.col("fetched_at").alias(EXTRACTED_AT)))
 
 
-def parse_feed(messages: DataFrame, feed: str) -> DataFrame:
-    """Validate messages of any of the four feeds."""
+def parse_feed(messages: DataFrame, feed: str, keep_variant: bool = False) -> DataFrame:
+    """Validate messages of any of the four feeds (``_v`` keeps the parsed body if asked)."""
     if feed == "weather":
-        return parse_weather(messages)
-    return parse_gbfs(messages, feed)
+        return parse_weather(messages, keep_variant)
+    return parse_gbfs(messages, feed, keep_variant)
 
 
 def feed_rows(parsed: DataFrame, feed: str) -> DataFrame:
