@@ -287,3 +287,36 @@ def approx_availability_quantiles(spark: SparkSession, landing_dir: str, accurac
             .agg(F.count(F.lit(1)).alias("readings"), q.alias("_q"))
             .select("station_id", "readings", F.col("_q")[0].cast("int").alias("p50"),
                     F.col("_q")[1].cast("int").alias("p90")))
+
+
+def emptiness_events(history: DataFrame) -> DataFrame:
+    """'became_empty' / 'refilled' events: readings whose emptiness differs from the previous one.
+
+    A station's first reading gives 'became_empty' only if it is empty;
+    readings with NULL bikes are ignored.
+    """
+    known = history.where(F.col("num_bikes_available").isNotNull()).withColumn(
+        "_empty", F.col("num_bikes_available") == 0)
+    seq = with_previous(known, ["station_id"], EXTRACTED_AT, ["_empty"], out="prev")
+    prev_empty = F.coalesce(F.col("prev._empty"), F.lit(False))
+    return (seq.where(F.col("_empty") != prev_empty)
+            .select("station_id", F.col(EXTRACTED_AT).alias("event_at"),
+                    F.when(F.col("_empty"), F.lit("became_empty")).otherwise(F.lit("refilled")).alias("event"),
+                    "num_bikes_available"))
+
+
+def hourly_availability_on_time(spark: SparkSession, landing_dir: str, close_after_hours: int = 3) -> DataFrame:
+    """Hourly availability over readings that landed before their hour closed.
+
+    A reading counts when the earliest landing of a message carrying it is
+    before ``hour_start + close_after_hours``; this is what the streaming
+    job emits for input processed in landing order.
+    """
+    from veloledger.operators.parse import parse_feed
+    from veloledger.sources.landing import read_feed
+    parsed = parse_feed(read_feed(spark, landing_dir, "station_status"), "station_status")
+    names = [c for c in STATUS_COLUMNS if c != EXTRACTED_AT]
+    rows = (parsed.select("landed_at", F.col("fetched_at").alias(EXTRACTED_AT), F.inline("records"))
+            .select(*names, EXTRACTED_AT, "landed_at"))
+    deadline = hour_start(EXTRACTED_AT) + F.expr(f"INTERVAL {close_after_hours} HOURS")
+    return hourly_availability(status_history(rows.where(F.col("landed_at") < deadline).drop("landed_at")))

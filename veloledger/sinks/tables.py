@@ -82,3 +82,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def merge_partitions(updates: DataFrame, path: str, partition_col: str,
+                     combine, fmt: str = "parquet") -> list:
+    """Merge ``updates`` into the partitioned table at ``path``.
+
+    Only the partitions that ``updates`` touches are read, combined with the
+    new rows by ``combine`` (a DataFrame -> DataFrame function that must be
+    idempotent, such as keeping the best row per key) and written back with
+    dynamic partition overwrite. The combined rows are checkpointed first, so
+    the write does not read the files it replaces. Returns the touched
+    partition values (a short list: one per date).
+    """
+    spark = updates.sparkSession
+    touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+    if not touched:
+        return []
+    merged = updates
+    if path_exists(spark, path):
+        existing = (read_table(spark, path, fmt)
+                    .where(F.col(partition_col).isin(touched))
+                    .select(*updates.columns))
+        merged = existing.unionByName(updates)
+    from veloledger.session import checkpoint_root
+    checkpoint_root(spark)
+    result = combine(merged).checkpoint(eager=True)
+    overwrite_partitions(result, path, [partition_col], fmt=fmt)
+    return touched
