@@ -94,6 +94,17 @@ def messages_of_ny_date(spark: SparkSession, landing_dir: str, feed: str,
                       & (local_date("fetched_at") == F.lit(day)))
 
 
+def messages_of_ny_dates(spark: SparkSession, landing_dir: str, feed: str,
+                         first: dt.date, last: dt.date) -> DataFrame:
+    """Landed messages of a feed fetched on New York dates ``first``..``last``."""
+    start, _ = ny_date_bounds(first)
+    _, end = ny_date_bounds(last)
+    day = local_date("fetched_at")
+    msgs = read_feed(spark, landing_dir, feed)
+    return msgs.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end)
+                      & (day >= F.lit(first)) & (day <= F.lit(last)))
+
+
 def latest_ny_date(spark: SparkSession, landing_dir: str, feed: str) -> dt.date | None:
     """New York date of the latest fetch of a feed (one aggregate value)."""
     msgs = read_feed(spark, landing_dir, feed)
