@@ -16,6 +16,8 @@ from pyspark.sql import types as T
 from veloledger.functions.geo import haversine_m
 from veloledger.functions.timefn import hour_start, local_date
 from veloledger.operators.asof import asof_join
+from veloledger.plans.bronze_sql import ny_date as _ny_date_sql
+from veloledger.plans.bronze_sql import with_ctes
 from veloledger.plans.history import station_status_history
 from veloledger.plans.ingest import ingest_station_information, ingest_system_regions
 from veloledger.schemas import EXTRACTED_AT
@@ -26,17 +28,6 @@ TRACKED = ["name", "short_name", "lat", "lon", "capacity", "region_id", "station
 _LISTING = TRACKED + ["rental_methods"]
 
 
-def _latest_flag(rows: DataFrame, ts_col: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: ``ts_col`` equals the latest snapshot of ``rows``.
-
-    The latest snapshot is a one-row aggregate, joined by equality on the
-    timestamp (a broadcast of one row).
-    """
-    latest = rows.agg(F.max(EXTRACTED_AT).alias("_latest"))
-    return (rows.join(F.broadcast(latest), F.col(ts_col) == F.col("_latest"), "left")
-            .withColumn(flag, F.col("_latest").isNotNull()).drop("_latest"))
-
-
 def latest_region_names(regions: DataFrame) -> DataFrame:
     """region_id -> name in the latest regions snapshot listing it."""
     return (regions.groupBy("region_id")
@@ -143,9 +134,14 @@ def station_moves(spark: SparkSession, landing_dir: str, min_metres: float = 50.
             .where(F.col("distance_m") > min_metres))
 
 
+# White space: ASCII white space, every Unicode separator (no-break space
+# included), vertical tab and next line.
+WHITE_SPACE = r"[\s\p{Z}\x{0B}\x{85}]"
+
+
 def squash_spaces(c: Column) -> Column:
     """Trim and collapse every run of white space (Unicode included) to one space."""
-    return F.regexp_replace(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")
+    return F.regexp_replace(F.regexp_replace(c, f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", ""), f"{WHITE_SPACE}+", " ")
 
 
 def station_renames(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -281,3 +277,130 @@ def region_daily_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
                  F.when(bikes != 0, ebikes / bikes).alias("ebike_share"))
             .select("region_id", "region_name", "ny_date", "readings", "stations", "pct_empty",
                     "pct_full", "ebike_share"))
+
+
+# --- reference SQL (DuckDB over the landing tables), used by the tests --------
+
+_DIR = with_ctes("directory")
+_DIRECTORY_SELECT = ", ".join(DIRECTORY_COLUMNS)
+_SQL_WS = "[\\s\\pZ\\x{0B}\\x{85}]"
+
+
+def _squash_sql(c: str) -> str:
+    return (f"regexp_replace(regexp_replace({c}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'), "
+            f"'{_SQL_WS}+', ' ', 'g')")
+
+
+def _haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    return (f"2 * 6371000.0 * asin(least(1.0, sqrt(pow(sin((radians({lat2}) - radians({lat1})) / 2), 2) + "
+            f"cos(radians({lat1})) * cos(radians({lat2})) * pow(sin((radians({lon2}) - radians({lon1})) / 2), 2))))")
+
+
+CURRENT_REGIONS_SQL = with_ctes("region_rows") + """
+SELECT region_id, name, last_seen = (SELECT max(_extracted_at) FROM region_rows) AS active, first_seen, last_seen FROM (
+  SELECT region_id, name, row_number() OVER (PARTITION BY region_id ORDER BY _extracted_at DESC, name DESC NULLS LAST) AS rn,
+         min(_extracted_at) OVER (PARTITION BY region_id) AS first_seen,
+         max(_extracted_at) OVER (PARTITION BY region_id) AS last_seen
+  FROM region_rows) WHERE rn = 1"""
+
+CURRENT_STATION_DIRECTORY_SQL = _DIR + f"SELECT {_DIRECTORY_SELECT} FROM directory"
+
+_LISTINGS = """
+, listings AS (SELECT * EXCLUDE (rn) FROM (
+    SELECT station_id, _extracted_at, name, short_name, lat, lon, capacity, region_id, station_type,
+           row_number() OVER (PARTITION BY station_id, _extracted_at ORDER BY name DESC NULLS LAST,
+             short_name DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST, capacity DESC NULLS LAST,
+             region_id DESC NULLS LAST, station_type DESC NULLS LAST) AS rn
+    FROM info_rows) WHERE rn = 1)
+"""
+
+STATION_INFORMATION_HISTORY_SQL = with_ctes("info_rows") + _LISTINGS + """
+, marked AS (SELECT *, row_number() OVER w = 1
+      OR name IS DISTINCT FROM lag(name) OVER w OR short_name IS DISTINCT FROM lag(short_name) OVER w
+      OR lat IS DISTINCT FROM lag(lat) OVER w OR lon IS DISTINCT FROM lag(lon) OVER w
+      OR capacity IS DISTINCT FROM lag(capacity) OVER w OR region_id IS DISTINCT FROM lag(region_id) OVER w
+      OR station_type IS DISTINCT FROM lag(station_type) OVER w AS starts
+    FROM listings WINDOW w AS (PARTITION BY station_id ORDER BY _extracted_at))
+SELECT station_id, CAST(row_number() OVER v AS INTEGER) AS version, name, short_name, lat, lon, capacity, region_id,
+       station_type, _extracted_at AS valid_from, lead(_extracted_at) OVER v AS valid_to,
+       lead(_extracted_at) OVER v IS NULL AS is_current
+FROM marked WHERE starts WINDOW v AS (PARTITION BY station_id ORDER BY _extracted_at)"""
+
+STATION_LIFECYCLE_SQL = with_ctes("info_rows") + """
+SELECT station_id, min(_extracted_at) AS first_seen, max(_extracted_at) AS last_seen,
+       count(DISTINCT _extracted_at) AS snapshots,
+       min(_extracted_at) > (SELECT min(_extracted_at) FROM info_rows) AS is_new,
+       max(_extracted_at) < (SELECT max(_extracted_at) FROM info_rows) AS is_removed
+FROM info_rows GROUP BY station_id"""
+
+STATION_MOVES_SQL = with_ctes("info_rows") + f"""
+, listings AS (SELECT station_id, _extracted_at, lat, lon FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id, _extracted_at ORDER BY lat DESC, lon DESC) AS rn
+    FROM info_rows WHERE lat IS NOT NULL AND lon IS NOT NULL) WHERE rn = 1),
+  pairs AS (SELECT station_id, _extracted_at AS moved_at, lag(lat) OVER w AS from_lat, lag(lon) OVER w AS from_lon,
+                   lat AS to_lat, lon AS to_lon
+            FROM listings WINDOW w AS (PARTITION BY station_id ORDER BY _extracted_at))
+SELECT *, {_haversine_sql('from_lat', 'from_lon', 'to_lat', 'to_lon')} AS distance_m FROM pairs
+WHERE from_lat IS NOT NULL AND {_haversine_sql('from_lat', 'from_lon', 'to_lat', 'to_lon')} > 50"""
+
+STATION_RENAMES_SQL = with_ctes("info_rows") + _LISTINGS + f"""
+, pairs AS (SELECT station_id, _extracted_at AS renamed_at, lag(name) OVER w AS old_name, name AS new_name,
+                   row_number() OVER w > 1 AS has_prev
+            FROM listings WINDOW w AS (PARTITION BY station_id ORDER BY _extracted_at))
+SELECT station_id, renamed_at, old_name, new_name FROM pairs
+WHERE has_prev AND {_squash_sql('old_name')} IS DISTINCT FROM {_squash_sql('new_name')}"""
+
+REGION_STATION_SUMMARY_SQL = _DIR + """
+SELECT region_id, max(region_name) AS region_name, count(*) AS stations, coalesce(sum(capacity), 0) AS total_capacity,
+       count(*) FILTER (WHERE capacity IS NULL) AS unknown_capacity
+FROM directory WHERE active GROUP BY region_id"""
+
+RENTAL_METHOD_COUNTS_SQL = _DIR + """
+SELECT rental_method, count(*) AS stations FROM (
+  SELECT station_id, unnest(list_distinct(rental_methods)) AS rental_method FROM directory)
+WHERE rental_method IS NOT NULL GROUP BY rental_method"""
+
+STATIONS_WITHOUT_REGION_SQL = _DIR + """
+SELECT station_id, region_id, CASE WHEN region_id IS NULL THEN 'missing' ELSE 'unknown' END AS problem
+FROM directory WHERE region_id IS NULL OR region_id NOT IN (SELECT region_id FROM region_rows)"""
+
+ORPHAN_STATUS_STATIONS_SQL = with_ctes("status_history", "info_rows") + """
+SELECT station_id, min(_extracted_at) AS first_seen, max(_extracted_at) AS last_seen, count(*) AS readings
+FROM status_history WHERE station_id NOT IN (SELECT station_id FROM info_rows) GROUP BY station_id"""
+
+CAPACITY_MISMATCH_SQL = with_ctes("status_history", "info_rows") + """
+, listings AS (SELECT station_id, _extracted_at AS listed_at, max(capacity) AS capacity FROM info_rows GROUP BY ALL),
+  matched AS (SELECT h.station_id, h._extracted_at, l.capacity,
+                     h.num_bikes_available + h.num_bikes_disabled + h.num_docks_available + h.num_docks_disabled
+                       AS reported_total
+              FROM status_history h ASOF JOIN listings l
+                ON h.station_id = l.station_id AND h._extracted_at >= l.listed_at)
+SELECT station_id, _extracted_at, capacity, reported_total, reported_total - capacity AS difference
+FROM matched WHERE capacity IS NOT NULL AND reported_total IS NOT NULL AND capacity <> reported_total"""
+
+_WITH_REGION = with_ctes("status_history", "directory") + """
+, readings AS (SELECT h.*, d.region_id, d.region_name FROM status_history h
+               LEFT JOIN directory d USING (station_id))
+"""
+
+REGION_HOURLY_AVAILABILITY_SQL = _WITH_REGION + """
+, snaps AS (SELECT region_id, _extracted_at, max(region_name) AS region_name,
+                   coalesce(sum(num_bikes_available), 0) AS bikes, coalesce(sum(num_docks_available), 0) AS docks
+            FROM readings GROUP BY region_id, _extracted_at),
+  hourly AS (SELECT region_id, date_trunc('hour', _extracted_at) AS hour_start, max(region_name) AS region_name,
+                    count(*) AS snapshots, avg(bikes) AS avg_bikes, avg(docks) AS avg_docks
+             FROM snaps GROUP BY ALL),
+  st AS (SELECT region_id, date_trunc('hour', _extracted_at) AS hour_start, count(DISTINCT station_id) AS stations
+         FROM readings GROUP BY ALL)
+SELECT h.region_id, h.region_name, h.hour_start, h.snapshots, s.stations, h.avg_bikes, h.avg_docks
+FROM hourly h JOIN st s ON h.region_id IS NOT DISTINCT FROM s.region_id AND h.hour_start = s.hour_start"""
+
+REGION_DAILY_KPIS_SQL = _WITH_REGION + f"""
+SELECT region_id, max(region_name) AS region_name, {_ny_date_sql('_extracted_at')} AS ny_date, count(*) AS readings,
+       count(DISTINCT station_id) AS stations,
+       100.0 * count(*) FILTER (WHERE num_bikes_available = 0) / nullif(count(num_bikes_available), 0) AS pct_empty,
+       100.0 * count(*) FILTER (WHERE num_docks_available = 0) / nullif(count(num_docks_available), 0) AS pct_full,
+       sum(num_ebikes_available) FILTER (WHERE num_ebikes_available IS NOT NULL AND num_bikes_available IS NOT NULL)
+         / nullif(sum(num_bikes_available) FILTER (WHERE num_ebikes_available IS NOT NULL
+                                                     AND num_bikes_available IS NOT NULL), 0) AS ebike_share
+FROM readings GROUP BY region_id, {_ny_date_sql('_extracted_at')}"""

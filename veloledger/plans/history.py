@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 
 from veloledger.functions.timefn import hour_start, local_date, local_hour
 from veloledger.operators.sequence import state_intervals, with_previous
+from veloledger.plans.bronze_sql import ny_date as _ny_date_sql
+from veloledger.plans.bronze_sql import ny_hour as _ny_hour_sql
+from veloledger.plans.bronze_sql import with_ctes
 from veloledger.plans.ingest import ingest_station_status
 from veloledger.schemas import EXTRACTED_AT, STATUS_COLUMNS
 from veloledger.sinks import tables
@@ -320,3 +323,126 @@ def hourly_availability_on_time(spark: SparkSession, landing_dir: str, close_aft
             .select(*names, EXTRACTED_AT, "landed_at"))
     deadline = hour_start(EXTRACTED_AT) + F.expr(f"INTERVAL {close_after_hours} HOURS")
     return hourly_availability(status_history(rows.where(F.col("landed_at") < deadline).drop("landed_at")))
+
+
+# --- reference SQL (DuckDB over the landing tables), used by the tests --------
+
+_HIST = with_ctes("status_history")
+_HOUR = "date_trunc('hour', _extracted_at)"
+
+INGEST_STATION_STATUS_SQL = with_ctes("status_rows") + "SELECT * FROM status_rows"
+
+STATION_STATUS_HISTORY_SQL = _HIST + "SELECT * FROM status_history"
+
+LATEST_STATION_STATUS_SQL = _HIST + """
+SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY _extracted_at DESC) AS rn
+                            FROM status_history) WHERE rn = 1"""
+
+STATUS_AS_OF_SQL = _HIST + """
+, cut AS (SELECT make_timestamp((epoch_us(min(_extracted_at)) + epoch_us(max(_extracted_at))) // 2) AS t
+          FROM status_history)
+SELECT station_id, num_bikes_available, num_ebikes_available, num_docks_available, is_installed, is_renting,
+       last_reported, _extracted_at
+FROM (SELECT h.*, row_number() OVER (PARTITION BY station_id ORDER BY _extracted_at DESC) AS rn
+      FROM status_history h, cut WHERE h._extracted_at <= cut.t) WHERE rn = 1"""
+
+STATION_STATUS_CHANGES_SQL = _HIST + """
+SELECT * EXCLUDE (rn, changed) FROM (
+  SELECT *, row_number() OVER w AS rn,
+    (num_bikes_available IS DISTINCT FROM lag(num_bikes_available) OVER w
+     OR num_ebikes_available IS DISTINCT FROM lag(num_ebikes_available) OVER w
+     OR num_bikes_disabled IS DISTINCT FROM lag(num_bikes_disabled) OVER w
+     OR num_docks_available IS DISTINCT FROM lag(num_docks_available) OVER w
+     OR num_docks_disabled IS DISTINCT FROM lag(num_docks_disabled) OVER w
+     OR is_installed IS DISTINCT FROM lag(is_installed) OVER w
+     OR is_renting IS DISTINCT FROM lag(is_renting) OVER w
+     OR is_returning IS DISTINCT FROM lag(is_returning) OVER w
+     OR last_reported IS DISTINCT FROM lag(last_reported) OVER w
+     OR eightd_has_available_keys IS DISTINCT FROM lag(eightd_has_available_keys) OVER w
+     OR legacy_id IS DISTINCT FROM lag(legacy_id) OVER w) AS changed
+  FROM status_history WINDOW w AS (PARTITION BY station_id ORDER BY _extracted_at))
+WHERE rn = 1 OR changed"""
+
+SYSTEM_SNAPSHOT_TOTALS_SQL = _HIST + """
+SELECT _extracted_at, count(*) AS stations,
+       coalesce(sum(num_bikes_available), 0) AS bikes, coalesce(sum(num_ebikes_available), 0) AS ebikes,
+       coalesce(sum(num_docks_available), 0) AS docks, coalesce(sum(num_bikes_disabled), 0) AS bikes_disabled,
+       coalesce(sum(num_docks_disabled), 0) AS docks_disabled,
+       count(*) FILTER (WHERE is_renting = 1) AS stations_renting,
+       count(*) FILTER (WHERE num_bikes_available = 0) AS stations_empty,
+       count(*) FILTER (WHERE num_docks_available = 0) AS stations_full
+FROM status_history GROUP BY _extracted_at"""
+
+HOURLY_STATION_AVAILABILITY_SQL = _HIST + f"""
+SELECT station_id, {_HOUR} AS hour_start, count(*) AS readings, avg(num_bikes_available) AS avg_bikes,
+       min(num_bikes_available) AS min_bikes, max(num_bikes_available) AS max_bikes,
+       avg(num_docks_available) AS avg_docks
+FROM status_history GROUP BY ALL"""
+
+DAILY_STATION_AVAILABILITY_SQL = _HIST + f"""
+SELECT station_id, {_ny_date_sql('_extracted_at')} AS ny_date, count(*) AS readings,
+       avg(num_bikes_available) AS avg_bikes, avg(num_ebikes_available) AS avg_ebikes,
+       100.0 * count(*) FILTER (WHERE num_bikes_available = 0) / nullif(count(num_bikes_available), 0) AS pct_empty,
+       100.0 * count(*) FILTER (WHERE num_docks_available = 0) / nullif(count(num_docks_available), 0) AS pct_full
+FROM status_history GROUP BY ALL"""
+
+STATION_HOURLY_PROFILE_SQL = _HIST + f"""
+SELECT station_id, {_ny_hour_sql('_extracted_at')} AS local_hour, count(*) AS readings,
+       avg(num_bikes_available) AS avg_bikes, avg(num_docks_available) AS avg_docks,
+       count(*) FILTER (WHERE num_bikes_available = 0) / nullif(count(num_bikes_available), 0) AS empty_share
+FROM status_history GROUP BY ALL"""
+
+DISABLED_EQUIPMENT_DAILY_SQL = _HIST + f"""
+SELECT station_id, {_ny_date_sql('_extracted_at')} AS ny_date, max(num_bikes_disabled) AS max_bikes_disabled,
+       max(num_docks_disabled) AS max_docks_disabled,
+       count(*) FILTER (WHERE num_bikes_disabled > 0 OR num_docks_disabled > 0) AS readings_with_disabled
+FROM status_history GROUP BY ALL"""
+
+PEAK_HOUR_BY_STATION_SQL = _HIST + f"""
+, per_hour AS (SELECT station_id, {_ny_hour_sql('_extracted_at')} AS local_hour, avg(num_bikes_available) AS avg_bikes
+               FROM status_history WHERE num_bikes_available IS NOT NULL GROUP BY ALL)
+SELECT station_id, local_hour AS scarcest_hour, avg_bikes, hours_seen FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY avg_bikes, local_hour) AS rn,
+         CAST(count(*) OVER (PARTITION BY station_id) AS INTEGER) AS hours_seen FROM per_hour) WHERE rn = 1"""
+
+TOP_EMPTY_STATIONS_SQL = _HIST + f"""
+, counts AS (SELECT {_ny_date_sql('_extracted_at')} AS ny_date, station_id, count(*) AS empty_readings
+             FROM status_history WHERE num_bikes_available = 0 GROUP BY ALL)
+SELECT ny_date, CAST(rank AS INTEGER) AS rank, station_id, empty_readings FROM (
+  SELECT *, row_number() OVER (PARTITION BY ny_date ORDER BY empty_readings DESC, station_id) AS rank
+  FROM counts) WHERE rank <= 10"""
+
+STALE_STATION_REPORTS_SQL = _HIST + """
+SELECT station_id, _extracted_at, last_reported, CAST(floor(epoch(_extracted_at)) AS BIGINT) - last_reported AS staleness_seconds
+FROM status_history
+WHERE is_installed = 1 AND last_reported IS NOT NULL AND CAST(floor(epoch(_extracted_at)) AS BIGINT) - last_reported > 3600"""
+
+
+def _runs_sql(cond: str, known: str, extra: str = "") -> str:
+    return _HIST + f"""
+, seq AS (SELECT *, coalesce({cond}, false) AS st FROM status_history WHERE {known}),
+  marked AS (SELECT *, st AND NOT coalesce(lag(st) OVER w, false) AS start,
+                    NOT st AND coalesce(lag(st) OVER w, false) AS stop
+             FROM seq WINDOW w AS (PARTITION BY station_id ORDER BY _extracted_at)),
+  numbered AS (SELECT *, sum(CASE WHEN start THEN 1 ELSE 0 END) OVER (PARTITION BY station_id ORDER BY _extracted_at
+                         ROWS UNBOUNDED PRECEDING) AS run FROM marked)
+SELECT station_id, min(_extracted_at) FILTER (WHERE st) AS started_at, min(_extracted_at) FILTER (WHERE stop) AS ended_at,
+       (epoch_us(min(_extracted_at) FILTER (WHERE stop)) - epoch_us(min(_extracted_at) FILTER (WHERE st))) / 60000000.0 AS minutes,
+       count(*) FILTER (WHERE st) AS readings{extra}
+FROM numbered WHERE st OR stop GROUP BY station_id, run HAVING count(*) FILTER (WHERE st) > 0"""
+
+
+EMPTY_STATION_INTERVALS_SQL = _runs_sql("num_bikes_available = 0", "num_bikes_available IS NOT NULL")
+FULL_STATION_INTERVALS_SQL = _runs_sql("num_docks_available = 0", "num_docks_available IS NOT NULL")
+STATION_OUTAGE_INTERVALS_SQL = _runs_sql(
+    "(is_installed = 0 OR is_renting = 0)", "(is_installed IS NOT NULL OR is_renting IS NOT NULL)",
+    ", coalesce(bool_or(is_installed = 0) FILTER (WHERE st), false) AS not_installed")
+
+STATION_DAILY_TURNOVER_SQL = _HIST + f"""
+, pairs AS (SELECT station_id, _extracted_at,
+                   num_bikes_available - lag(num_bikes_available) OVER (PARTITION BY station_id ORDER BY _extracted_at) AS d
+            FROM status_history WHERE num_bikes_available IS NOT NULL)
+SELECT station_id, {_ny_date_sql('_extracted_at')} AS ny_date, count(*) AS pairs,
+       sum(greatest(d, 0)) AS arrivals, sum(greatest(-d, 0)) AS departures,
+       sum(greatest(d, 0)) + sum(greatest(-d, 0)) AS turnover
+FROM pairs WHERE d IS NOT NULL GROUP BY ALL"""

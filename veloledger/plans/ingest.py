@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from veloledger.functions.timefn import local_date, ny_date_bounds
 from veloledger.operators.parse import feed_rows, parse_feed
+from veloledger.plans.bronze_sql import ny_date as _ny_date_sql
+from veloledger.plans.bronze_sql import with_ctes
 from veloledger.schemas import EXTRACTED_AT, FEED_TABLES
 from veloledger.sinks import tables
 from veloledger.sources.landing import read_feed
@@ -134,3 +136,18 @@ def daily_system_regions_load(spark: SparkSession, landing_dir: str) -> DataFram
     """The daily regions load for the latest New York date in the landing table."""
     day = latest_ny_date(spark, landing_dir, "system_regions")
     return system_regions_for_date(spark, landing_dir, day)
+
+
+# --- reference SQL (DuckDB over the landing tables), used by the tests --------
+
+INGEST_STATION_INFORMATION_SQL = with_ctes("info_rows") + "SELECT * FROM info_rows"
+INGEST_SYSTEM_REGIONS_SQL = with_ctes("region_rows") + "SELECT * FROM region_rows"
+INGEST_WEATHER_OBSERVATIONS_SQL = with_ctes("weather_rows") + "SELECT * FROM weather_rows"
+
+DAILY_STATION_INFORMATION_LOAD_SQL = with_ctes("info_rows") + f"""
+SELECT * FROM info_rows WHERE {_ny_date_sql('_extracted_at')} =
+  (SELECT max({_ny_date_sql("fetched_at AT TIME ZONE 'UTC'")}) FROM information_pages WHERE feed = 'station_information')"""
+
+DAILY_SYSTEM_REGIONS_LOAD_SQL = with_ctes("region_rows") + f"""
+SELECT * FROM region_rows WHERE {_ny_date_sql('_extracted_at')} =
+  (SELECT max({_ny_date_sql("fetched_at AT TIME ZONE 'UTC'")}) FROM region_responses WHERE feed = 'system_regions')"""

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from veloledger.functions.timefn import local_date, minutes_between, seconds_between
 from veloledger.operators.parse import GBFS_FEEDS, message_reasons, parse_feed
 from veloledger.operators.sequence import with_previous
+from veloledger.plans.bronze_sql import ny_date as _ny_date_sql
+from veloledger.plans.bronze_sql import with_ctes
 from veloledger.schemas import FEED_TABLES, WEATHER_INGESTED_KEYS
 from veloledger.sources.landing import read_all_landing, read_feed, read_landing
 
@@ -105,12 +107,15 @@ def landing_latency_report(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def response_error_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Daily count of distinct messages per feed and outcome ('ok' or the reject reason)."""
+    """Daily count of distinct messages per feed and outcome ('ok' or the reject reason).
+
+    Each (source, response_id) counts once, as its first-landed copy (ties by
+    the smaller outcome), so the count is the same however often it landed.
+    """
     judged = judged_messages(spark, landing_dir)
     outcome = F.coalesce(F.col("reason"), F.lit("ok"))
-    distinct = (judged.groupBy("source", "response_id")
-                .agg(F.first("feed").alias("feed"), F.min("fetched_at").alias("fetched_at"),
-                     F.first(outcome).alias("outcome")))
+    first = F.min(F.struct("landed_at", outcome.alias("outcome"), "fetched_at", "feed"))
+    distinct = judged.groupBy("source", "response_id").agg(first.alias("_m")).select("_m.*")
     return (distinct.groupBy("feed", local_date("fetched_at").alias("ny_date"), "outcome")
             .agg(F.count(F.lit(1)).alias("messages")))
 
@@ -184,8 +189,82 @@ def duplicate_station_records(spark: SparkSession, landing_dir: str) -> DataFram
             .where(F.col("occurrences") > 1))
 
 
-__all__ = [
-    "validate_landed_responses", "load_counts", "dedupe_landed_messages", "fetch_gaps",
-    "landing_latency_report", "response_error_summary", "unknown_field_inventory",
-    "duplicate_station_records", "judged_messages", "read_landing",
-]
+# --- reference SQL (DuckDB over the landing tables), used by the tests --------
+
+_JUDGED = with_ctes("status_judged", "info_judged", "region_judged", "weather_judged") + """
+, judged AS (
+  SELECT source, response_id, feed, status_code, fetched_at, landed_at, landing_batch, reason,
+         CASE WHEN reason IS NULL THEN json_array_length(body, '$.data.stations') ELSE 0 END AS units, body
+  FROM status_judged
+  UNION ALL SELECT source, response_id, feed, status_code, fetched_at, landed_at, landing_batch, reason,
+         CASE WHEN reason IS NULL THEN json_array_length(body, '$.data.stations') ELSE 0 END, body FROM info_judged
+  UNION ALL SELECT source, response_id, feed, status_code, fetched_at, landed_at, landing_batch, reason,
+         CASE WHEN reason IS NULL THEN json_array_length(body, '$.data.regions') ELSE 0 END, body FROM region_judged
+  UNION ALL SELECT source, response_id, feed, status_code, fetched_at, landed_at, landing_batch, reason,
+         CASE WHEN reason IS NULL THEN 1 ELSE 0 END, body FROM weather_judged)
+"""
+
+_LANDED = """
+WITH landed AS (
+  SELECT 'status_pages' AS source, * FROM status_pages
+  UNION ALL SELECT 'information_pages', * FROM information_pages
+  UNION ALL SELECT 'region_responses', * FROM region_responses
+  UNION ALL SELECT 'weather_responses', * FROM weather_responses)
+"""
+
+VALIDATE_LANDED_RESPONSES_SQL = _JUDGED + """
+SELECT source, response_id, feed, fetched_at, landed_at, status_code, reason FROM judged WHERE reason IS NOT NULL"""
+
+LOAD_COUNTS_SQL = _JUDGED + """
+SELECT feed, fetched_at, count(*) AS messages, count(reason) AS rejected, CAST(sum(units) AS BIGINT) AS rows_appended
+FROM judged GROUP BY feed, fetched_at"""
+
+DEDUPE_LANDED_MESSAGES_SQL = _LANDED + """
+SELECT source, response_id, any_value(feed) AS feed, max(status_code) AS status_code,
+       min(fetched_at) AT TIME ZONE 'UTC' AS fetched_at, min(landed_at) AT TIME ZONE 'UTC' AS first_landed_at,
+       arg_min(landing_batch, landed_at) AS first_batch, count(*) AS copies
+FROM landed GROUP BY source, response_id"""
+
+FETCH_GAPS_SQL = _JUDGED + """
+, fetches AS (SELECT DISTINCT feed, fetched_at FROM judged
+              WHERE reason IS NULL AND feed IN ('station_status', 'weather')),
+  pairs AS (SELECT feed, lag(fetched_at) OVER (PARTITION BY feed ORDER BY fetched_at) AS gap_start,
+                   fetched_at AS gap_end FROM fetches)
+SELECT feed, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 AS gap_minutes,
+       CAST(round((epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 / 10) - 1 AS INTEGER) AS missed_polls
+FROM pairs WHERE gap_start IS NOT NULL AND (epoch_us(gap_end) - epoch_us(gap_start)) / 60000000.0 > 15"""
+
+LANDING_LATENCY_REPORT_SQL = _LANDED + """
+SELECT source, landing_batch, count(*) AS messages, count(DISTINCT response_id) AS distinct_messages,
+       min(fetched_at) AT TIME ZONE 'UTC' AS min_fetched_at, max(fetched_at) AT TIME ZONE 'UTC' AS max_fetched_at,
+       max((epoch_us(landed_at) - epoch_us(fetched_at)) / 1000000.0) AS max_delay_seconds,
+       count(*) FILTER (WHERE (epoch_us(landed_at) - epoch_us(fetched_at)) > 3600000000) AS late_messages
+FROM landed GROUP BY source, landing_batch"""
+
+RESPONSE_ERROR_SUMMARY_SQL = _JUDGED + f"""
+, distinct_messages AS (SELECT * FROM (
+    SELECT source, response_id, feed, fetched_at, coalesce(reason, 'ok') AS outcome,
+           row_number() OVER (PARTITION BY source, response_id
+                              ORDER BY landed_at, coalesce(reason, 'ok'), fetched_at, feed) AS rn
+    FROM judged) WHERE rn = 1)
+SELECT feed, {_ny_date_sql('fetched_at')} AS ny_date, outcome, count(*) AS messages
+FROM distinct_messages GROUP BY ALL"""
+
+UNKNOWN_FIELD_INVENTORY_SQL = _JUDGED + """
+, valid AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, response_id ORDER BY landed_at) AS rn
+                           FROM judged WHERE reason IS NULL) WHERE rn = 1),
+  units AS (
+    SELECT feed, fetched_at, unnest(json_extract(body, '$.data.stations[*]')) AS u FROM valid
+    WHERE feed IN ('station_status', 'station_information')
+    UNION ALL SELECT feed, fetched_at, unnest(json_extract(body, '$.data.regions[*]')) FROM valid
+    WHERE feed = 'system_regions'
+    UNION ALL SELECT feed, fetched_at, CAST(body AS JSON) FROM valid WHERE feed = 'weather'),
+  keyed AS (SELECT feed, fetched_at, unnest(json_keys(u)) AS field FROM units),
+  known(feed, field) AS (VALUES """ + ", ".join(
+    [f"('station_status', '{n}')" for n, _ in GBFS_FEEDS["station_status"][1]]
+    + [f"('station_information', '{n}')" for n, _ in GBFS_FEEDS["station_information"][1]]
+    + [f"('system_regions', '{n}')" for n, _ in GBFS_FEEDS["system_regions"][1]]
+    + [f"('weather', '{n}')" for n in WEATHER_INGESTED_KEYS]) + """)
+SELECT feed, field, count(*) AS units, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
+FROM keyed WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.feed = keyed.feed AND k.field = keyed.field)
+GROUP BY feed, field"""

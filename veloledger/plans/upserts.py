@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 from veloledger.functions.timefn import local_date
 from veloledger.operators.parse import feed_rows, parse_feed
-from veloledger.plans.directory import DIRECTORY_COLUMNS, _LISTING
-from veloledger.plans.history import VALUE_COLUMNS
+from veloledger.plans.bronze_sql import ny_date as _ny_date_sql
+from veloledger.plans.bronze_sql import with_ctes
+from veloledger.plans.directory import CURRENT_STATION_DIRECTORY_SQL, DIRECTORY_COLUMNS, _LISTING
+from veloledger.plans.history import LATEST_STATION_STATUS_SQL, VALUE_COLUMNS
 from veloledger.plans.ingest import (messages_of_ny_dates, quarantine_rows,
                                      system_regions_for_date, station_information_for_date)
 from veloledger.schemas import EXTRACTED_AT, STATUS_COLUMNS
@@ -209,3 +211,14 @@ def current_status_stream(spark: SparkSession, landing_path: str, table_path: st
     writer = (messages.writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint_path).queryName("current_status"))
     return _trigger(writer, trigger).start()
+
+
+# --- reference SQL (DuckDB over the landing tables), used by the tests --------
+
+UPSERT_STATION_DIRECTORY_SQL = CURRENT_STATION_DIRECTORY_SQL
+UPSERT_CURRENT_STATION_STATUS_SQL = LATEST_STATION_STATUS_SQL
+
+REPROCESS_DATE_RANGE_SQL = with_ctes("status_rows") + f"""
+, dates AS (SELECT DISTINCT {_ny_date_sql("fetched_at AT TIME ZONE 'UTC'")} AS d FROM status_pages
+            WHERE feed = 'station_status' ORDER BY d LIMIT 2)
+SELECT * FROM status_rows WHERE {_ny_date_sql('_extracted_at')} IN (SELECT d FROM dates)"""
