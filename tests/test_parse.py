@@ -187,7 +187,7 @@ def test_matches_python_model(spark, request, folder, feed, table):
 def test_parse_is_one_narrow_stage(spark, small):
     plan = feed_rows(parse_feed(read_feed(spark, small, "station_status"), "station_status"),
                      "station_status")._jdf.queryExecution().executedPlan().toString()
-    assert "Exchange" not in plan
+    assert "hashpartitioning" not in plan
     assert plan.count("parseJson") == 1
     assert "PushedFilters: [IsNotNull(feed), EqualTo(feed,station_status)]" in plan
     assert "landing_batch" not in plan.split("ReadSchema:")[1]

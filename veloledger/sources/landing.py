@@ -21,11 +21,23 @@ def landing_path(landing_dir: str, table: str) -> str:
 
 
 def read_landing(spark: SparkSession, landing_dir: str, table: str,
-                 fmt: str = "parquet") -> DataFrame:
-    """Read one landing table with the declared landing schema."""
+                 fmt: str = "parquet", spread: bool = True) -> DataFrame:
+    """Read one landing table with the declared landing schema.
+
+    Parsing bodies is CPU-bound, so a table stored as fewer splits than the
+    session has cores (say one file with a single row group) is spread
+    round-robin over all cores first; moving raw rows once costs far less
+    than leaving cores idle. A table of many files, as a landing zone holds,
+    already scans in parallel and is left as it is.
+    """
     configure(spark)
     df = spark.read.format(fmt).schema(LANDING_SCHEMA).load(landing_path(landing_dir, table))
-    return df.select(*LANDING_COLUMNS)
+    df = df.select(*LANDING_COLUMNS)
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def read_feed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
