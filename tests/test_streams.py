@@ -142,3 +142,18 @@ def test_reprocess_replaces_only_chosen_dates(spark, small, tmp_path):
     table = spark.read.parquet(bronze_path)
     assert table.where(F.col("ny_date") != F.lit(dates[0])).count() == before
     assert _equal(table.select(*STATUS_COLUMNS), ingest.ingest_station_status(spark, small))
+
+
+def test_run_ingest_creates_schema_appends_and_counts(spark, small, tmp_path):
+    from veloledger.sources.landing import read_feed
+    msgs = read_feed(spark, small, "station_status")
+    bronze_path, quarantine = str(tmp_path / "b"), str(tmp_path / "q")
+    first = ingest.run_ingest(msgs, "station_status", bronze_path, quarantine, table="ingest_check.bronze_status")
+    second = ingest.run_ingest(msgs, "station_status", bronze_path, quarantine, table="ingest_check.bronze_status")
+    rows = ingest.ingest_station_status(spark, small).count()
+    assert first["rows_appended"] == second["rows_appended"] == rows
+    assert spark.table("ingest_check.bronze_status").count() == 2 * rows
+    assert spark.table("ingest_check.bronze_status").columns == STATUS_COLUMNS
+    rejected = spark.read.parquet(quarantine)
+    assert rejected.count() == 2 * first["quarantined"]
+    assert set(rejected.columns) >= {"source", "response_id", "reason", "body"}
