@@ -18,7 +18,7 @@ from veloledger.functions.timefn import hour_start, local_date
 from veloledger.operators.asof import asof_join
 from veloledger.plans.bronze_sql import ny_date as _ny_date_sql
 from veloledger.plans.bronze_sql import with_ctes
-from veloledger.plans.history import station_status_history
+from veloledger.plans.history import materialized_history, station_status_history
 from veloledger.plans.ingest import ingest_station_information, ingest_system_regions
 from veloledger.schemas import EXTRACTED_AT
 
@@ -221,7 +221,7 @@ def capacity_mismatch(spark: SparkSession, landing_dir: str) -> DataFrame:
     Capacity comes from the station's latest listing at or before the
     reading (bucketed as-of join keyed by station).
     """
-    history = station_status_history(spark, landing_dir)
+    history = materialized_history(spark, landing_dir)
     listings = (ingest_station_information(spark, landing_dir)
                 .groupBy("station_id", EXTRACTED_AT).agg(F.max("capacity").alias("capacity"))
                 .withColumnRenamed(EXTRACTED_AT, "listed_at"))
@@ -237,7 +237,7 @@ def capacity_mismatch(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _readings_with_region(spark: SparkSession, landing_dir: str) -> DataFrame:
-    history = station_status_history(spark, landing_dir)
+    history = materialized_history(spark, landing_dir)
     directory = current_station_directory(spark, landing_dir).select("station_id", "region_id", "region_name")
     return history.join(directory, "station_id", "left")
 

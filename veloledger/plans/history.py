@@ -26,6 +26,7 @@ from veloledger.plans.bronze_sql import ny_hour as _ny_hour_sql
 from veloledger.plans.bronze_sql import with_ctes
 from veloledger.plans.ingest import ingest_station_status
 from veloledger.schemas import EXTRACTED_AT, STATUS_COLUMNS
+from veloledger.session import checkpoint_root
 from veloledger.sinks import tables
 
 KEY = ["station_id", EXTRACTED_AT]
@@ -47,6 +48,18 @@ def station_status_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     return status_history(ingest_station_status(spark, landing_dir))
 
 
+def materialized_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The status history computed once and checkpointed to the shared checkpoint folder.
+
+    Reports that read the history more than once (sequences, as-of joins,
+    bounds then rows) start from this, so bodies are parsed once per report
+    and the lineage behind it is cut; it is the in-job stand-in for reading a
+    written history table.
+    """
+    checkpoint_root(spark)
+    return station_status_history(spark, landing_dir).checkpoint(eager=True)
+
+
 def write_status_history(history: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write the history partitioned by New York date, replacing the dates it holds.
 
@@ -88,7 +101,7 @@ def status_as_of(spark: SparkSession, landing_dir: str, at: dt.datetime | None =
     Without ``at``, the midpoint of the fetched span is used (one aggregate
     value read to the driver).
     """
-    history = station_status_history(spark, landing_dir)
+    history = materialized_history(spark, landing_dir)
     if at is None:
         bounds = history.agg(F.min(F.unix_micros(EXTRACTED_AT)).alias("lo"),
                              F.max(F.unix_micros(EXTRACTED_AT)).alias("hi")).first()
@@ -109,7 +122,7 @@ def status_changes(history: DataFrame) -> DataFrame:
 
 def station_status_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Change feed: the first reading of each station and every reading that changed."""
-    return status_changes(station_status_history(spark, landing_dir))
+    return status_changes(materialized_history(spark, landing_dir))
 
 
 def snapshot_totals(history: DataFrame) -> DataFrame:
@@ -226,19 +239,19 @@ def stale_station_reports(spark: SparkSession, landing_dir: str, threshold_secon
 
 def empty_station_intervals(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Periods during which a station had no bike available."""
-    history = station_status_history(spark, landing_dir).where(F.col("num_bikes_available").isNotNull())
+    history = materialized_history(spark, landing_dir).where(F.col("num_bikes_available").isNotNull())
     return state_intervals(history, "station_id", EXTRACTED_AT, F.col("num_bikes_available") == 0)
 
 
 def full_station_intervals(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Periods during which a station had no free dock."""
-    history = station_status_history(spark, landing_dir).where(F.col("num_docks_available").isNotNull())
+    history = materialized_history(spark, landing_dir).where(F.col("num_docks_available").isNotNull())
     return state_intervals(history, "station_id", EXTRACTED_AT, F.col("num_docks_available") == 0)
 
 
 def station_outage_intervals(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Periods during which a station was not installed or not renting bikes."""
-    history = (station_status_history(spark, landing_dir)
+    history = (materialized_history(spark, landing_dir)
                .where(F.col("is_installed").isNotNull() | F.col("is_renting").isNotNull()))
     out = (F.col("is_installed") == 0) | (F.col("is_renting") == 0)
     not_installed = F.coalesce(F.max(F.col("_in") & (F.col("is_installed") == 0)), F.lit(False))
@@ -256,7 +269,7 @@ def bike_changes(history: DataFrame) -> DataFrame:
 
 def station_daily_turnover(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Estimated bikes taken and returned per station and New York day."""
-    pairs = bike_changes(station_status_history(spark, landing_dir))
+    pairs = bike_changes(materialized_history(spark, landing_dir))
     return (pairs.groupBy("station_id", local_date(EXTRACTED_AT).alias("ny_date"))
             .agg(F.count(F.lit(1)).alias("pairs"),
                  F.sum(F.greatest(F.col("delta"), F.lit(0))).cast("bigint").alias("arrivals"),
