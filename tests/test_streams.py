@@ -157,3 +157,14 @@ def test_run_ingest_creates_schema_appends_and_counts(spark, small, tmp_path):
     rejected = spark.read.parquet(quarantine)
     assert rejected.count() == 2 * first["quarantined"]
     assert set(rejected.columns) >= {"source", "response_id", "reason", "body"}
+
+
+def test_daily_load_reads_only_its_new_york_date(spark, small, tmp_path):
+    from veloledger.functions.timefn import local_date
+    dates = upserts._ny_dates(spark, small, ["station_information"])
+    day = dates[-1]
+    counts = ingest.daily_load(spark, small, "station_information", day, str(tmp_path / "b"), str(tmp_path / "q"))
+    loaded = spark.read.parquet(str(tmp_path / "b"))
+    expected = ingest.ingest_station_information(spark, small).where(local_date("_extracted_at") == F.lit(day))
+    assert counts["rows_appended"] == loaded.count() == expected.count()
+    assert loaded.where(local_date("_extracted_at") != F.lit(day)).count() == 0

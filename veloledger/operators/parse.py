@@ -164,17 +164,17 @@ def feed_rows(parsed: DataFrame, feed: str) -> DataFrame:
     return gbfs_rows(parsed, feed)
 
 
-def message_reasons(messages: DataFrame) -> DataFrame:
-    """Reason (NULL when valid) for landed messages of mixed feeds.
+def message_reasons(messages_by_feed: dict[str, DataFrame]) -> DataFrame:
+    """Reason (NULL when valid) for landed messages of several feeds.
 
-    Each message is judged by the rules of its own ``feed``; rows of an
-    unknown feed get no verdict and are left out. Adds ``reason`` and
-    ``units`` (records the message gives; 1 for a valid weather message).
+    ``messages_by_feed`` maps each feed to its landed messages (one landing
+    table each); every message is judged by its feed's rules. Adds
+    ``reason`` and ``units`` (records the message gives; 1 for a valid
+    weather message) to the landing columns.
     """
     out = None
-    for feed in ["station_status", "station_information", "system_regions", "weather"]:
-        part = messages.where(F.col("feed") == feed)
-        parsed = parse_feed(part, feed)
+    for feed, messages in messages_by_feed.items():
+        parsed = parse_feed(messages, feed)
         if feed == "weather":
             units = F.when(F.col("reason").isNull(), F.lit(1)).otherwise(F.lit(0))
         else:

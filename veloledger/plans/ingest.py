@@ -23,7 +23,7 @@ from veloledger.functions.timefn import local_date, ny_date_bounds
 from veloledger.operators.parse import feed_rows, parse_feed
 from veloledger.plans.bronze_sql import ny_date as _ny_date_sql
 from veloledger.plans.bronze_sql import with_ctes
-from veloledger.schemas import EXTRACTED_AT, FEED_TABLES
+from veloledger.schemas import FEED_TABLES
 from veloledger.sinks import tables
 from veloledger.sources.landing import read_feed
 
@@ -126,6 +126,17 @@ def system_regions_for_date(spark: SparkSession, landing_dir: str, day: dt.date)
     return feed_rows(parse_feed(msgs, "system_regions"), "system_regions")
 
 
+def daily_load(spark: SparkSession, landing_dir: str, feed: str, day: dt.date, bronze_path: str,
+               quarantine_path: str, fmt: str = "parquet", table: str | None = None) -> dict[str, int]:
+    """Load one New York date's messages of a feed: append valid rows, quarantine the rest.
+
+    Only messages fetched on ``day`` (New York time) are read, whenever they
+    landed; runs for different dates and feeds are independent.
+    """
+    return run_ingest(messages_of_ny_date(spark, landing_dir, feed, day), feed, bronze_path,
+                      quarantine_path, fmt=fmt, table=table)
+
+
 def daily_station_information_load(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The daily information load for the latest New York date in the landing table."""
     day = latest_ny_date(spark, landing_dir, "station_information")

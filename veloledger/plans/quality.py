@@ -17,12 +17,17 @@ from veloledger.operators.sequence import with_previous
 from veloledger.plans.bronze_sql import ny_date as _ny_date_sql
 from veloledger.plans.bronze_sql import with_ctes
 from veloledger.schemas import FEED_TABLES, WEATHER_INGESTED_KEYS
-from veloledger.sources.landing import read_all_landing, read_feed, read_landing
+from veloledger.sources.landing import read_all_landing, read_feed
 
 
 def judged_messages(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Every landed row of the four tables with ``source``, ``reason`` and ``units``."""
-    return message_reasons(read_all_landing(spark, landing_dir))
+    """Every landed row of the four feeds with ``source``, ``reason`` and ``units``.
+
+    Each feed is read from its own landing table and judged by its ingest
+    job's rules, one scan per table.
+    """
+    return message_reasons({feed: read_feed(spark, landing_dir, feed).withColumn("source", F.lit(table))
+                            for feed, table in FEED_TABLES.items()})
 
 
 def validate_landed_responses(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -48,7 +53,7 @@ def dedupe_landed_messages(spark: SparkSession, landing_dir: str) -> DataFrame:
     the aggregation combines copies map-side, so a message landed many times
     costs one partial row per task.
     """
-    msgs = read_all_landing(spark, landing_dir)
+    msgs = read_all_landing(spark, landing_dir, spread=False)
     first = F.min(F.struct("landed_at", "landing_batch"))
     return (msgs.groupBy("source", "response_id")
             .agg(F.first("feed").alias("feed"),
@@ -90,7 +95,7 @@ def landing_latency_report(spark: SparkSession, landing_dir: str) -> DataFrame:
     that a batch holding a large share of all rows, such as a flush after an
     outage, is spread over many tasks by its response ids.
     """
-    msgs = read_all_landing(spark, landing_dir)
+    msgs = read_all_landing(spark, landing_dir, spread=False)
     delay = seconds_between(F.col("fetched_at"), F.col("landed_at"))
     per_message = (msgs.groupBy("source", "landing_batch", "response_id")
                    .agg(F.count(F.lit(1)).alias("n"),

@@ -45,9 +45,13 @@ def read_feed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
     return read_landing(spark, landing_dir, FEED_TABLES[feed]).where(F.col("feed") == feed)
 
 
-def read_all_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """All four landing tables, with a ``source`` column naming the table."""
-    frames = [read_landing(spark, landing_dir, table).withColumn("source", F.lit(table))
+def read_all_landing(spark: SparkSession, landing_dir: str, spread: bool = True) -> DataFrame:
+    """All four landing tables, with a ``source`` column naming the table.
+
+    Reports that only read metadata columns pass ``spread=False``: without
+    bodies to parse there is nothing to gain from spreading the scan.
+    """
+    frames = [read_landing(spark, landing_dir, table, spread=spread).withColumn("source", F.lit(table))
               for table in FEED_TABLES.values()]
     out = frames[0]
     for frame in frames[1:]:
