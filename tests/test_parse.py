@@ -196,3 +196,14 @@ def test_parse_is_one_narrow_stage(spark, small):
 def test_filter_reaches_scan(spark, small):
     df = read_feed(spark, small, "weather").where(F.col("fetched_at") > F.lit(STAMP))
     assert "GreaterThan(fetched_at" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_strict_load_names_feed_and_fetch_time(spark, tmp_path):
+    from veloledger.plans.ingest import run_ingest
+    msgs = _messages(spark, "weather", [WEATHER_ONE, {"main": {}}])
+    with pytest.raises(Exception, match="rejected weather message fetched at 2024-01-01"):
+        run_ingest(msgs, "weather", str(tmp_path / "b"), str(tmp_path / "q"), strict=True)
+    written = list((tmp_path / "b").rglob("*.parquet")) if (tmp_path / "b").exists() else []
+    assert written == []
+    counts = run_ingest(msgs, "weather", str(tmp_path / "b2"), str(tmp_path / "q2"))
+    assert counts == {"rows_appended": 1, "quarantined": 1}

@@ -112,6 +112,23 @@ def parse_gbfs(messages: DataFrame, feed: str, keep_variant: bool = False) -> Da
     return out if keep_variant else out.drop("_v")
 
 
+def required(c: Column, what: str) -> Column:
+    """``c``, failing the job if it is NULL (bronze ids and stamps are NOT NULL)."""
+    return F.when(c.isNull(), F.raise_error(F.lit(f"{what} is null"))).otherwise(c)
+
+
+def fail_on_reject(parsed: DataFrame) -> DataFrame:
+    """Guard that fails the job at the first rejected message, naming its feed and fetch time.
+
+    For loads that must stop rather than quarantine (a single scheduled fetch,
+    say); the default jobs quarantine instead.
+    """
+    message = F.concat(F.lit("rejected "), F.col("feed"), F.lit(" message fetched at "),
+                       F.col("fetched_at").cast("string"), F.lit(": "), F.col("reason"))
+    return parsed.withColumn("reason", F.when(F.col("reason").isNotNull(), F.raise_error(message))
+                             .otherwise(F.col("reason")))
+
+
 def gbfs_rows(parsed: DataFrame, feed: str) -> DataFrame:
     """Bronze rows of the valid messages of :func:`parse_gbfs` output.
 
@@ -120,8 +137,10 @@ def gbfs_rows(parsed: DataFrame, feed: str) -> DataFrame:
     """
     _, fields = GBFS_FEEDS[feed]
     names = [name for name, _ in fields]
+    id_name = names[0]
     return (parsed.select(F.col("fetched_at").alias(EXTRACTED_AT), F.inline("records"))
-            .select(*names, EXTRACTED_AT))
+            .select(required(F.col(id_name), id_name).alias(id_name), *names[1:],
+                    required(F.col(EXTRACTED_AT), EXTRACTED_AT).alias(EXTRACTED_AT)))
 
 
 def parse_weather(messages: DataFrame, keep_variant: bool = False) -> DataFrame:
@@ -147,7 +166,7 @@ def weather_rows(parsed: DataFrame) -> DataFrame:
     """Bronze weather rows of the valid messages of :func:`parse_weather` output."""
     names = [name for name, _, _, _ in WEATHER_FIELDS]
     return (parsed.where(F.col("reason").isNull())
-            .select(*names, F.col("fetched_at").alias(EXTRACTED_AT)))
+            .select(*names, required(F.col("fetched_at"), EXTRACTED_AT).alias(EXTRACTED_AT)))
 
 
 def parse_feed(messages: DataFrame, feed: str, keep_variant: bool = False) -> DataFrame:

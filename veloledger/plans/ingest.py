@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veloledger.functions.timefn import local_date, ny_date_bounds
-from veloledger.operators.parse import feed_rows, parse_feed
+from veloledger.operators.parse import fail_on_reject, feed_rows, parse_feed
 from veloledger.plans.bronze_sql import ny_date as _ny_date_sql
 from veloledger.plans.bronze_sql import with_ctes
 from veloledger.schemas import FEED_TABLES
@@ -65,15 +65,21 @@ def quarantine_rows(parsed: DataFrame, feed: str) -> DataFrame:
 
 def run_ingest(messages: DataFrame, feed: str, bronze_path: str, quarantine_path: str,
                fmt: str = "parquet", table: str | None = None,
-               quarantine_table: str | None = None) -> dict[str, int]:
+               quarantine_table: str | None = None, strict: bool = False) -> dict[str, int]:
     """Judge ``messages``, append valid rows and quarantine the rest.
 
+    With ``strict``, a rejected message fails the load instead, with an error
+    naming its feed and fetch time, and nothing is appended.
+
     Returns ``{"rows_appended": n, "quarantined": m}``. The parsed messages are
     persisted so that both writes share one parse; the rows are counted by an
     observation on the write (no extra pass). A failed write appends nothing
     to the quarantine either, since the bronze write happens first.
     """
-    parsed = parse_feed(messages, feed).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_feed(messages, feed)
+    if strict:
+        parsed = fail_on_reject(parsed)
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         appended = tables.append(feed_rows(parsed, feed), bronze_path, fmt=fmt, table=table)
         rejected = tables.append(quarantine_rows(parsed, feed), quarantine_path, fmt=fmt,
