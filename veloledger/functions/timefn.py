@@ -60,9 +60,19 @@ def seconds_between(start, end) -> Column:
     return (F.unix_micros(_col(end)) - F.unix_micros(_col(start))) / F.lit(1_000_000.0)
 
 
-def ny_date_bounds(day) -> tuple[Column, Column]:
-    """UTC instants [start, end) of a New York calendar date (a ``date`` literal or column)."""
+def _wall_midnight(d: Column) -> Column:
+    # the instant whose UTC wall clock is midnight of date d
+    return F.timestamp_seconds(F.unix_date(d).cast("long") * 86400)
+
+
+def ny_date_bounds(day, zone: str = CITY_ZONE) -> tuple[Column, Column]:
+    """Instants [start, end) of a calendar date in ``zone`` (a ``date`` literal or column)."""
     d = F.lit(day) if not isinstance(day, Column) else day
-    start = F.to_utc_timestamp(F.to_timestamp(d), CITY_ZONE)
-    end = F.to_utc_timestamp(F.to_timestamp(F.date_add(d, 1)), CITY_ZONE)
+    start = F.to_utc_timestamp(_wall_midnight(d), zone)
+    end = F.to_utc_timestamp(_wall_midnight(F.date_add(d, 1)), zone)
     return start, end
+
+
+def local_day_of_week(ts, zone: str = CITY_ZONE) -> Column:
+    """Day of week (1 = Sunday ... 7 = Saturday) of an instant in ``zone``."""
+    return F.dayofweek(local_date(ts, zone))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veloledger.functions.geo import haversine_m
-from veloledger.functions.timefn import hour_start, local_date
+from veloledger.functions.timefn import hour_start, local_date, local_hour
 from veloledger.operators.asof import asof_join
 from veloledger.plans.bronze_sql import ny_date as _ny_date_sql
 from veloledger.plans.bronze_sql import with_ctes
@@ -279,6 +279,30 @@ def region_daily_kpis(spark: SparkSession, landing_dir: str) -> DataFrame:
                     "pct_full", "ebike_share"))
 
 
+def station_rebalancing_needs(spark: SparkSession, landing_dir: str, low_share: float = 0.2,
+                              high_share: float = 0.8) -> DataFrame:
+    """Bikes to bring to or take from each active station, by New York hour of day.
+
+    Compares the station's typical bike count in each local hour (average of
+    non-NULL readings) with a target band of ``low_share`` to ``high_share``
+    of its current capacity: ``bikes_to_add`` lifts the average to the lower
+    bound (rounded up), ``bikes_to_remove`` brings it down to the upper bound
+    (rounded down). Stations without a known capacity are left out.
+    """
+    readings = station_status_history(spark, landing_dir).where(F.col("num_bikes_available").isNotNull())
+    profile = (readings.groupBy("station_id", local_hour(EXTRACTED_AT).alias("local_hour"))
+               .agg(F.avg("num_bikes_available").alias("avg_bikes")))
+    stations = (current_station_directory(spark, landing_dir)
+                .where(F.col("active") & F.col("capacity").isNotNull() & (F.col("capacity") > 0))
+                .select("station_id", "region_id", "capacity"))
+    low = F.ceil(F.col("capacity") * low_share)
+    high = F.floor(F.col("capacity") * high_share)
+    return (profile.join(stations, "station_id")
+            .select("station_id", "region_id", "local_hour", "capacity", "avg_bikes",
+                    F.greatest(F.lit(0), F.ceil(low - F.col("avg_bikes"))).cast("int").alias("bikes_to_add"),
+                    F.greatest(F.lit(0), F.ceil(F.col("avg_bikes") - high)).cast("int").alias("bikes_to_remove")))
+
+
 # --- reference SQL (DuckDB over the landing tables), used by the tests --------
 
 _DIR = with_ctes("directory")
@@ -404,3 +428,12 @@ SELECT region_id, max(region_name) AS region_name, {_ny_date_sql('_extracted_at'
          / nullif(sum(num_bikes_available) FILTER (WHERE num_ebikes_available IS NOT NULL
                                                      AND num_bikes_available IS NOT NULL), 0) AS ebike_share
 FROM readings GROUP BY region_id, {_ny_date_sql('_extracted_at')}"""
+
+STATION_REBALANCING_NEEDS_SQL = with_ctes("status_history", "directory") + """
+, profile AS (SELECT station_id, CAST(hour((_extracted_at AT TIME ZONE 'UTC') AT TIME ZONE 'America/New_York') AS INTEGER)
+                     AS local_hour, avg(num_bikes_available) AS avg_bikes
+              FROM status_history WHERE num_bikes_available IS NOT NULL GROUP BY ALL)
+SELECT p.station_id, d.region_id, p.local_hour, d.capacity, p.avg_bikes,
+       CAST(greatest(0, ceil(ceil(d.capacity * 0.2) - p.avg_bikes)) AS INTEGER) AS bikes_to_add,
+       CAST(greatest(0, ceil(p.avg_bikes - floor(d.capacity * 0.8))) AS INTEGER) AS bikes_to_remove
+FROM profile p JOIN directory d USING (station_id) WHERE d.active AND d.capacity > 0"""
