@@ -54,10 +54,25 @@ def _status_rows_with_landing(batch: DataFrame) -> DataFrame:
             .select(*names, EXTRACTED_AT, "landed_at"))
 
 
+def _dates_between(low, high) -> tuple:
+    """New York dates that readings of hours closing in (low, high] can fall on (padded a day)."""
+    lo = (low - dt.timedelta(days=1)).date() if low is not None else None
+    hi = (high + dt.timedelta(days=1)).date() if high.year < 9999 else None
+    return lo, hi
+
+
 def emit_hours(counted: DataFrame, low, high) -> DataFrame:
-    """Hours whose deadline falls in (low, high]: aggregated counted readings."""
+    """Hours whose deadline falls in (low, high]: aggregated counted readings.
+
+    Only the date partitions those hours can fall on are read.
+    """
+    lo, hi = _dates_between(low, high)
+    if lo is not None:
+        counted = counted.where(F.col(DATE) >= F.lit(lo))
+    if hi is not None:
+        counted = counted.where(F.col(DATE) <= F.lit(hi))
     deadline = hour_start(EXTRACTED_AT) + F.expr("INTERVAL 3 HOURS")
-    rows = counted.where(deadline <= F.lit(high))
+    rows = counted.drop(DATE).where(deadline <= F.lit(high))
     if low is not None:
         rows = rows.where(deadline > F.lit(low))
     return hourly_availability(rows).select(*HOUR_COLUMNS)
@@ -88,7 +103,7 @@ def hourly_availability_stream(spark: SparkSession, landing_path: str, out_dir:
             after = max([w for w in (before, seen) if w is not None], default=None)
             if after is not None and tables.path_exists(spark, counted_path):
                 counted = tables.read_table(spark, counted_path, fmt)
-                write_batch_folder(emit_hours(counted.drop(DATE), before, after), hours_path, batch_id, fmt)
+                write_batch_folder(emit_hours(counted, before, after), hours_path, batch_id, fmt)
             progress = spark.createDataFrame([(after,)], "watermark timestamp")
             write_batch_folder(progress, progress_path, batch_id, fmt)
         finally:
@@ -106,7 +121,7 @@ def close_remaining_hours(spark: SparkSession, out_dir: str, fmt: str = "parquet
         return
     before = _watermark(spark, progress_path, 1 << 62, fmt)
     far = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
-    counted = tables.read_table(spark, counted_path, fmt).drop(DATE)
+    counted = tables.read_table(spark, counted_path, fmt)
     write_batch_folder(emit_hours(counted, before, far), f"{out_dir}/hours", 1 << 40, fmt)
 
 
