@@ -148,3 +148,16 @@ def test_components_match_brute_force(spark):
     exp = {s: (min(g), len(g)) for g in groups.values() for s in g}
     assert got == exp
     assert got["q0"] == ("q0", 6) and got["far"] == ("far", 1)
+
+
+def test_k_nearest_with_a_crowded_cell(spark):
+    rnd = random.Random(2)
+    pts = [(f"c{i:03d}", 40.7 + rnd.uniform(0, 0.001), -74.0 + rnd.uniform(0, 0.001)) for i in range(200)]
+    pts += [(f"s{i}", 40.0 + rnd.uniform(0, 2), -75.0 + rnd.uniform(0, 2)) for i in range(30)]
+    df = spark.createDataFrame(pts, "id string, lat double, lon double")
+    got = {(r.id, r.rank): r.neighbor_id for r in k_nearest(df, 5, max_cell_points=16).collect()}
+    exp = {}
+    for a in pts:
+        for i, (_, nid) in enumerate(sorted((_hav(a, b), b[0]) for b in pts if b[0] != a[0])[:5]):
+            exp[(a[0], i + 1)] = nid
+    assert got == exp
