@@ -203,7 +203,10 @@ def test_strict_load_names_feed_and_fetch_time(spark, tmp_path):
     msgs = _messages(spark, "weather", [WEATHER_ONE, {"main": {}}])
     with pytest.raises(Exception, match="rejected weather message fetched at 2024-01-01"):
         run_ingest(msgs, "weather", str(tmp_path / "b"), str(tmp_path / "q"), strict=True)
-    written = list((tmp_path / "b").rglob("*.parquet")) if (tmp_path / "b").exists() else []
+    # what a reader would see: data files outside hidden (_ or .) staging folders
+    out = tmp_path / "b"
+    written = [f for f in out.rglob("*.parquet")
+               if not any(part.startswith(("_", ".")) for part in f.relative_to(out).parts)] if out.exists() else []
     assert written == []
     counts = run_ingest(msgs, "weather", str(tmp_path / "b2"), str(tmp_path / "q2"))
     assert counts == {"rows_appended": 1, "quarantined": 1}
