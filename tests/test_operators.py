@@ -161,3 +161,26 @@ def test_k_nearest_with_a_crowded_cell(spark):
         for i, (_, nid) in enumerate(sorted((_hav(a, b), b[0]) for b in pts if b[0] != a[0])[:5]):
             exp[(a[0], i + 1)] = nid
     assert got == exp
+
+
+def test_components_with_a_crowded_cell(spark):
+    rnd = random.Random(8)
+    pts = [(f"d{i:03d}", 40.7 + rnd.uniform(0, 0.0009), -74.0 + rnd.uniform(0, 0.0009)) for i in range(150)]
+    pts += [(f"e{i}", 40.7 + 0.0025 * (i + 1), -74.0) for i in range(4)]   # a chain leaving the crowd
+    pts += [("alone", 40.9, -74.3)]
+    df = spark.createDataFrame(pts, "id string, lat double, lon double")
+    got = {r.id: (r.cluster_id, r.cluster_size) for r in components_within(df, 300.0).collect()}
+    parent = {p[0]: p[0] for p in pts}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    for i, a in enumerate(pts):
+        for b in pts[i + 1:]:
+            if _hav(a, b) < 300:
+                parent[find(a[0])] = find(b[0])
+    groups = {}
+    for p in pts:
+        groups.setdefault(find(p[0]), []).append(p[0])
+    assert got == {s: (min(g), len(g)) for g in groups.values() for s in g}

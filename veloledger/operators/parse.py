@@ -8,8 +8,9 @@ Each body is parsed once into a VARIANT. For the bike feeds the records
 array is mapped, inside the same row, to an array of typed structs that also
 carries each record's worst problem; the message's reason is the worst of
 them. Typing uses the exact JSON type VARIANT keeps (see
-:mod:`veloledger.functions.json_rules`). No shuffle and no Python worker is involved: the whole operator is a
-narrow projection, so it scales with the number of scan tasks.
+:mod:`veloledger.functions.json_rules`). No shuffle and no Python worker is
+involved: the whole operator is a narrow projection, so it scales with the
+number of scan tasks.
 """
 
 from __future__ import annotations
