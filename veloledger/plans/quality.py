@@ -56,8 +56,8 @@ def dedupe_landed_messages(spark: SparkSession, landing_dir: str) -> DataFrame:
     msgs = read_all_landing(spark, landing_dir, spread=False)
     first = F.min(F.struct("landed_at", "landing_batch"))
     return (msgs.groupBy("source", "response_id")
-            .agg(F.first("feed").alias("feed"),
-                 F.first("status_code", ignorenulls=True).alias("status_code"),
+            .agg(F.min("feed").alias("feed"),
+                 F.max("status_code").alias("status_code"),
                  F.min("fetched_at").alias("fetched_at"),
                  first.alias("_first"),
                  F.count(F.lit(1)).alias("copies"))
