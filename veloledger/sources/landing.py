@@ -34,12 +34,21 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str,
     df = spark.read.format(fmt).schema(LANDING_SCHEMA).load(landing_path(landing_dir, table))
     df = df.select(*LANDING_COLUMNS)
     if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
+        splits, cores = _splits_and_cores(spark, df)
+        if splits is not None and splits < cores:
             df = df.repartition(cores)
     return df
 
 
+def _splits_and_cores(spark: SparkSession, df: DataFrame):
+    """(scan splits, cores) of a classic session; (None, None) where they cannot be read,
+    as on a Spark Connect session, which then reads the table as it is."""
+    try:
+        return df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
+    except Exception:
+        return None, None
+
+
 def read_feed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
     """Landed messages of one feed from its landing table."""
     return read_landing(spark, landing_dir, FEED_TABLES[feed]).where(F.col("feed") == feed)
