@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import sys
+import tempfile
 
 import pytest
 
@@ -29,7 +30,9 @@ def odd(data_dir) -> str:
 @pytest.fixture(scope="session")
 def spark():
     from veloledger.session import build_session
+    warehouse = tempfile.mkdtemp(prefix="veloledger-warehouse-")
     session = build_session("local[4]", shuffle_partitions=4,
-                            extra={"spark.ui.showConsoleProgress": "false"})
+                            extra={"spark.ui.showConsoleProgress": "false",
+                                   "spark.sql.warehouse.dir": warehouse})
     session.sparkContext.setLogLevel("ERROR")
     yield session
