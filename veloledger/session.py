@@ -15,10 +15,10 @@ matter are the ones that change results or plan quality:
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings that the parsing functions rely on; applied by :func:`configure`.
 REQUIRED_CONF = {
@@ -84,12 +84,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, name: str) -> str:
-    """A new, empty sub-folder of the shared checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root:
-        import uuid
-        return f"{root}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    """Path of a new sub-folder of the shared checkpoint root for one run; writers create it."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Later steps then start from files that every executor sees, so losing an
+    executor never repeats the work before this point. The folder lives as
+    long as the checkpoint folder does.
+    """
+    spark = df.sparkSession
+    folder = work_folder(spark, name)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
