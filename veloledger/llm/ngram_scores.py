@@ -98,6 +98,15 @@ def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                                                            pa.binary())], ["segment", "bits"])
 
 
+def key_filter(counts: DataFrame) -> bytes:
+    """A filter of fixed size for the counts (pair, n) of 64-bit keys; read it with :func:`seen`."""
+    segments = (counts.repartition(F.shiftrightunsigned("pair", 52)).mapInArrow(_fill, "segment int, bits binary"))
+    full = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
+    for row in segments.toLocalIterator():
+        full[row["segment"]] |= np.frombuffer(row["bits"], np.uint8)
+    return full.tobytes()
+
+
 def pair_filter(training: DataFrame) -> tuple[bytes, int]:
     """The filter for all pairs of neighbouring words in ``training`` (text) seen twice or more.
 
@@ -115,12 +124,7 @@ def pair_filter(training: DataFrame) -> tuple[bytes, int]:
     while sum(r["entries"] for r in levels if r["level"] >= floor) > ENTRIES:
         floor += 1
     known = sum(r["words"] - (r["least"] if r["level"] == floor else 0) for r in levels if r["level"] >= floor)
-    segments = (counts.where(F.col("n") >= 1 << floor)
-                .repartition(F.shiftrightunsigned("pair", 52)).mapInArrow(_fill, "segment int, bits binary"))
-    full = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
-    for row in segments.toLocalIterator():
-        full[row["segment"]] |= np.frombuffer(row["bits"], np.uint8)
-    return full.tobytes(), known
+    return key_filter(counts.where(F.col("n") >= 1 << floor)), known
 
 
 def seen(full: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -172,8 +176,8 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     smoothed word probabilities) and score (log10 probability of the model).
     """
     spark = documents.sparkSession
-    texts = (documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-             .withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK_TEXTS)))
+    texts = saved(documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+                  .withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK_TEXTS)), "blocked-texts")
     full, known = pair_filter(texts.where("not held_out"))
     tokens = texts.select("text", "held_out", "block").mapInArrow(_token_counts, "block long, token long, n long")
     # A token has a row for each block at most, so the most common one is no burden either.
