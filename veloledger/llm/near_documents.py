@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veloledger.llm.groups import components, in_blocks, stars
+from veloledger.llm.ngram_scores import key_filter, seen
 from veloledger.llm.words import blocks, hashed_words, mix, utf8
 from veloledger.session import saved
 
@@ -84,6 +85,16 @@ def _signatures(words: int):
     return sign
 
 
+def _held_back(filter_bytes):
+    """Only the texts whose keys are in the filter, and a few others."""
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        full = np.frombuffer(filter_bytes.value, np.uint8)
+        for batch in batches:
+            known = seen(full, batch.column("pair").to_numpy().view(np.uint64)) > 0
+            yield batch.select(["id", "text"]).filter(pa.array(known))
+    return hold
+
+
 def _sets(words: int):
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -133,7 +144,7 @@ def near_groups(texts: DataFrame, words: int = 2, share: float = 0.8) -> DataFra
     share ``share`` of their union. A text of fewer words is one shingle; one
     without words has none and stands alone, as does a row without an id.
     """
-    texts = texts.select("id", "text")
+    spark, texts = texts.sparkSession, texts.select("id", "text")
     signed = saved(texts.mapInArrow(
         _signatures(words), "id long, n_shingles long, mark long, other_mark long, bands array<long>"), "signatures")
     identity = ["n_shingles", "mark", "other_mark"]
@@ -143,8 +154,12 @@ def near_groups(texts: DataFrame, words: int = 2, share: float = 0.8) -> DataFra
     pivots = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     clusters = components(banded.join(pivots, "band").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
     candidates = clusters.select("id", F.col("component").alias("cluster"))
+    # Most texts are no candidates; a filter of fixed size holds them back before the join moves any.
+    known = spark.sparkContext.broadcast(key_filter(
+        candidates.select(F.xxhash64("id").alias("pair"), F.lit(2).alias("n"))))
+    likely = texts.withColumn("pair", F.xxhash64("id")).mapInArrow(_held_back(known), "id long, text string")
     # A repeated id may stand for several texts; each of them is compared.
-    sets = (texts.join(candidates, "id").mapInArrow(_sets(words), "id long, cluster long, shingles binary"))
+    sets = (likely.join(candidates, "id").mapInArrow(_sets(words), "id long, cluster long, shingles binary"))
     dealt = in_blocks(saved(sets, "shingle-sets"), "cluster", "id", F.length("shingles") / 8 + 500, BLOCK_SHINGLES)
     links = (dealt.select("id", "shingles", "cluster", "first", "second").groupBy("cluster", "first", "second")
              .applyInArrow(_compare(share), "a long, b long"))
