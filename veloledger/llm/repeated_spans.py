@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veloledger.llm.ngram_scores import key_filter, seen
-from veloledger.llm.words import blocks, running_hash, span_hash, utf8
+from veloledger.llm.words import blocks, mix, running_hash, span_hash, utf8
 from veloledger.session import saved
 
 SPAN, GRAM = 200, 32
@@ -69,22 +69,35 @@ def _anchor_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n)], ["pair", "n"])
 
 
-def _repeated_runs(filter_bytes):
-    """Runs whose anchor occurs more than once: where they are, and their bytes."""
+def _places(row: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A key for a run's place: its document's and its first byte."""
+    return mix(row.view(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) + at.astype(np.uint64))
+
+
+def _repeated_runs(filter_bytes, with_bytes: bool):
+    """Runs whose anchor (or, ``with_bytes``, whose place) is in the filter."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full = np.frombuffer(filter_bytes.value, np.uint8)
         for batch in batches:
             texts, row, other = utf8(batch.column("text")), *(batch.column(c).to_numpy() for c in ("row", "other"))
             for i, j in blocks(texts):
                 anchor, owner, first, size, sums = runs(texts[i:j])
-                keep = seen(full, anchor) > 0
-                anchor, owner, first, size = anchor[keep], owner[keep], first[keep], size[keep]
-                data, offset = b"".join(texts[i:j]), np.cumsum([0] + [len(t) for t in texts[i:j]])
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row[i + owner]), pa.array(other[i + owner]), pa.array(first - offset[owner]),
-                    pa.array(anchor.view(np.int64)), pa.array(span_hash(sums, first, first + size).view(np.int64)),
-                    pa.array([data[a:a + n] for a, n in zip(first.tolist(), size.tolist())], pa.binary())],
-                    ["row", "other", "at", "anchor", "mark", "bytes"])
+                offset = np.cumsum([0] + [len(t) for t in texts[i:j]])
+                place = _places(row[i + owner], first - offset[owner])
+                keep = seen(full, place if with_bytes else anchor) > 0
+                anchor, owner, first, size, place = (x[keep] for x in (anchor, owner, first, size, place))
+                columns = {"anchor": pa.array(anchor.view(np.int64)),
+                           "mark": pa.array(span_hash(sums, first, first + size).view(np.int64))}
+                if with_bytes:
+                    data = b"".join(texts[i:j])
+                    columns["place"] = pa.array(place.view(np.int64))
+                    columns["bytes"] = pa.array([data[a:a + n] for a, n in zip(first.tolist(), size.tolist())],
+                                                pa.binary())
+                else:
+                    columns |= {"row": pa.array(row[i + owner]), "other": pa.array(other[i + owner]),
+                                "at": pa.array(first - offset[owner]), "windows": pa.array(size - SPAN + 1),
+                                "place": pa.array(place.view(np.int64))}
+                yield pa.RecordBatch.from_pydict(columns)
     return find
 
 
@@ -114,10 +127,11 @@ _RANGES = pa.list_(pa.struct([("low", pa.int32()), ("high", pa.int32())]))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the runs of a task, sorted by anchor, some anchors at a time."""
+    """Repeated windows of single runs; a task has its runs sorted by anchor, and compares some anchors at a time."""
     def compared(table: pa.Table) -> pa.RecordBatch:
-        ranges = repeated_windows(table.column("bytes").to_pylist(), table.column("n").to_numpy())
-        keep = pa.array([bool(r) for r in ranges])
+        times = table.column("n").to_numpy()
+        ranges = repeated_windows(table.column("bytes").to_pylist(), times)
+        keep = pa.array([bool(r) and n == 1 for r, n in zip(ranges, times)])
         return pa.RecordBatch.from_arrays([table.column(c).combine_chunks() for c in ("anchor", "mark")]
                                           + [pa.array(ranges, _RANGES)], ["anchor", "mark", "ranges"]).filter(keep)
     held, rows = [], 0
@@ -171,13 +185,29 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
                              F.xxhash64("text", "doc_id", F.lit(1)).alias("other"))
     anchors = (texts.select("text").mapInArrow(_anchor_counts, "pair long, n long").groupBy("pair")
                .agg(F.sum("n").alias("n")).where("n > 1").select("pair", F.lit(2).alias("n")))
-    full = documents.sparkSession.sparkContext.broadcast(key_filter(anchors))
-    found = saved(texts.select("text", "row", "other").mapInArrow(
-        _repeated_runs(full), "row long, other long, at long, anchor long, mark long, bytes binary"), "repeated-runs")
-    contents = found.groupBy("anchor", "mark").agg(F.first("bytes").alias("bytes"), F.count("*").alias("n"))
-    ranges = (contents.repartition("anchor").sortWithinPartitions("anchor")
+    share = documents.sparkSession.sparkContext.broadcast
+    source = texts.select("text", "row", "other")
+    found = saved(source.mapInArrow(
+        _repeated_runs(share(key_filter(anchors)), False),
+        "anchor long, mark long, row long, other long, at long, windows long, place long"), "repeated-runs")
+    contents = saved(found.groupBy("anchor", "mark").agg(
+        F.count("*").alias("n"), F.min("place").alias("place"), F.max("windows").alias("windows")), "run-contents")
+    # All windows of a run found twice are repeated. Those of a single run are compared
+    # with the other runs of its anchor, for which one copy of each is read again.
+    mixed = contents.groupBy("anchor").agg(F.count("*").alias("_all"), F.min("n").alias("_least")).where(
+        "_all > 1 and _least = 1").select("anchor")
+    chosen = saved(contents.join(mixed, "anchor").select("anchor", "mark", "place", "n"), "compared-runs")
+    known = share(key_filter(chosen.select(F.col("place").alias("pair"), F.lit(2).alias("n"))))
+    pieces = source.mapInArrow(_repeated_runs(known, True), "anchor long, mark long, place long, bytes binary")
+    # Rows that are the same in all columns have the same places.
+    single = (pieces.join(chosen, ["anchor", "mark", "place"]).groupBy("anchor", "mark")
+              .agg(F.first("bytes").alias("bytes"), F.first("n").alias("n"))
+              .repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_compare, "anchor long, mark long, ranges array<struct<low:int,high:int>>"))
-    spans = (found.drop("bytes").join(ranges, ["anchor", "mark"]).select("row", "other", "at", F.explode("ranges").alias("r"))
+    whole = contents.where("n > 1").select("anchor", "mark", F.array(F.struct(
+        F.lit(0).alias("low"), F.col("windows").cast("int").alias("high"))).alias("ranges"))
+    ranges = whole.unionByName(single)
+    spans = (found.drop("windows", "place").join(ranges, ["anchor", "mark"]).select("row", "other", "at", F.explode("ranges").alias("r"))
              .groupBy("row", "other").agg(F.collect_set(F.struct(
                  (F.col("at") + F.col("r.low")).alias("low"), (F.col("at") + F.col("r.high") + SPAN - 1).alias("high")))
                  .alias("spans")))
