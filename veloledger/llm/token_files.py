@@ -27,8 +27,10 @@ from veloledger.session import work_folder
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 SEGMENTS = "part int, segment int, doc_ids array<long>, lengths array<int>, blocks array<binary>"
+#: Texts that are split into words at once.
+BATCH_TEXTS = 2000
 #: Words whose ids are kept from one batch to the next, about.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 400_000
 #: A space that can't be told from the white space around it by looking at either side.
 _MERGED_SPACE = re.compile(r"\s\x20\s")
 
@@ -93,7 +95,10 @@ def _pack(definition: str):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, part = np.array([END_ID], "<i4").tobytes(), TaskContext.get().partitionId()
         for segment, batch in enumerate(b for b in batches if len(b)):
-            ids = [i + end for i in _tokenizer(definition).encode([t or "" for t in batch.column("text").to_pylist()])]
+            ids = []
+            for at in range(0, len(batch), BATCH_TEXTS):
+                texts = batch.column("text").slice(at, BATCH_TEXTS).to_pylist()
+                ids += [i + end for i in _tokenizer(definition).encode([t or "" for t in texts])]
             blocks = range_coder.encode(np.frombuffer(b"".join(ids), "<i4"))
             yield pa.RecordBatch.from_arrays([
                 pa.array([part], pa.int32()), pa.array([segment], pa.int32()),
