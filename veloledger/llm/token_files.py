@@ -134,7 +134,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str | None =
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents in token files: doc_id, start (ids before it), n_tokens and ids (32-bit little-endian)."""
+    """Documents in token files: doc_id, start (ids before it), n_tokens, ids (32-bit little-endian) and ids_crc32."""
     table = spark.read.schema(SEGMENTS).parquet(folder)
     sizes = table.select("part", "segment", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, b: a + b).alias("n"))
     earlier = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
@@ -144,8 +144,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         earlier(Window.partitionBy("part").orderBy("segment"))), F.lit(0))).join(parts, "part")
         .select("part", "segment", (F.col("_part") + F.col("_segment")).alias("_start")))
     documents = table.mapInArrow(_unpack, "part int, segment int, doc_id long, offset long, n_tokens long, ids binary")
+    documents = documents.withColumn("ids_crc32", F.crc32("ids"))  # before the join, which then needn't move ids
     return documents.join(starts, ["part", "segment"]).select(
-        "doc_id", (F.col("_start") + F.col("offset")).alias("start"), "n_tokens", "ids")
+        "doc_id", (F.col("_start") + F.col("offset")).alias("start"), "n_tokens", "ids", "ids_crc32")
 
 
 def token_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,4 +157,4 @@ def token_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     folder = work_folder(spark, "token-files")
     write_token_files(spark.read.parquet(f"{tables_dir}/documents.parquet"), folder)
-    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
