@@ -210,3 +210,22 @@ def test_strict_load_names_feed_and_fetch_time(spark, tmp_path):
     assert written == []
     counts = run_ingest(msgs, "weather", str(tmp_path / "b2"), str(tmp_path / "q2"))
     assert counts == {"rows_appended": 1, "quarantined": 1}
+
+
+def test_landing_tables_are_shuffled_only_where_asked(spark, small):
+    from veloledger.sources.landing import PARSE_PARTITIONS, read_landing
+    plan = lambda: read_landing(spark, small, "status_pages")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan()
+    spark.conf.set(PARSE_PARTITIONS, "3")
+    try:
+        assert "Exchange" in plan()
+    finally:
+        spark.conf.unset(PARSE_PARTITIONS)
+
+
+def test_observation_times_in_microseconds_are_left_out(spark):
+    from veloledger.plans.weather import OBSERVATION_VALUES, distinct_observations
+    from pyspark.sql import functions as F
+    rows = spark.createDataFrame([(1_790_000_000,), (1_790_000_000_000_000,), (None,)], "dt long").withColumns(
+        {c: F.lit(None).cast("string") for c in OBSERVATION_VALUES} | {"_extracted_at": F.current_timestamp()})
+    assert distinct_observations(rows).count() == 1

@@ -264,7 +264,7 @@ def bike_changes(history: DataFrame) -> DataFrame:
     known = history.where(F.col("num_bikes_available").isNotNull())
     seq = with_previous(known, ["station_id"], EXTRACTED_AT, ["num_bikes_available"], out="prev")
     return (seq.where(F.col("prev").isNotNull())
-            .withColumn("delta", F.col("num_bikes_available") - F.col("prev.num_bikes_available")))
+            .withColumn("delta", F.col("num_bikes_available").cast("long") - F.col("prev.num_bikes_available")))
 
 
 def station_daily_turnover(spark: SparkSession, landing_dir: str) -> DataFrame:

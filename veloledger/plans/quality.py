@@ -8,12 +8,11 @@ parsing on the compact parsed rows, never by shuffling raw bodies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veloledger.functions.timefn import local_date, minutes_between, seconds_between
 from veloledger.operators.parse import GBFS_FEEDS, message_reasons, parse_feed
-from veloledger.operators.sequence import with_previous
 from veloledger.plans.bronze_sql import ny_date as _ny_date_sql
 from veloledger.plans.bronze_sql import with_ctes
 from veloledger.schemas import FEED_TABLES, WEATHER_INGESTED_KEYS
@@ -78,10 +77,11 @@ def fetch_gaps(spark: SparkSession, landing_dir: str, max_gap_minutes: float = 1
         parsed = parse_feed(read_feed(spark, landing_dir, feed), feed)
         frames.append(parsed.where(F.col("reason").isNull()).select("feed", "fetched_at"))
     fetches = frames[0].unionByName(frames[1]).distinct()
-    seq = with_previous(fetches, ["feed"], "fetched_at", [], out="prev")
-    gap = minutes_between(F.col("prev.fetched_at"), F.col("fetched_at"))
+    # One short row a fetch: a plain window per feed reads the parsed messages once.
+    seq = fetches.withColumn("prev", F.lag("fetched_at").over(Window.partitionBy("feed").orderBy("fetched_at")))
+    gap = minutes_between(F.col("prev"), F.col("fetched_at"))
     return (seq.where(F.col("prev").isNotNull())
-            .select("feed", F.col("prev.fetched_at").alias("gap_start"),
+            .select("feed", F.col("prev").alias("gap_start"),
                     F.col("fetched_at").alias("gap_end"), gap.alias("gap_minutes"))
             .where(F.col("gap_minutes") > max_gap_minutes)
             .withColumn("missed_polls",

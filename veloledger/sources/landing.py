@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from veloledger.schemas import FEED_TABLES, LANDING_COLUMNS, LANDING_SCHEMA
 from veloledger.session import configure
 
+#: Session setting: the number of tasks that parse a landing table.
+PARSE_PARTITIONS = "spark.veloledger.parsePartitions"
+
 
 def landing_path(landing_dir: str, table: str) -> str:
     """Location of one landing table under a landing folder."""
@@ -24,29 +27,15 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str,
                  fmt: str = "parquet", spread: bool = True) -> DataFrame:
     """Read one landing table with the declared landing schema.
 
-    Parsing bodies is CPU-bound, so a table stored as fewer splits than the
-    session has cores (say one file with a single row group) is spread
-    round-robin over all cores first; moving raw rows once costs far less
-    than leaving cores idle. A table of many files, as a landing zone holds,
-    already scans in parallel and is left as it is.
+    Parsing bodies is CPU-bound. Where a table is stored as few large splits,
+    set PARSE_PARTITIONS on the session to spread its rows over so many tasks
+    first. Unset, the table is parsed as it is scanned, without a shuffle.
     """
     configure(spark)
     df = spark.read.format(fmt).schema(LANDING_SCHEMA).load(landing_path(landing_dir, table))
     df = df.select(*LANDING_COLUMNS)
-    if spread:
-        splits, cores = _splits_and_cores(spark, df)
-        if splits is not None and splits < cores:
-            df = df.repartition(cores)
-    return df
-
-
-def _splits_and_cores(spark: SparkSession, df: DataFrame):
-    """(scan splits, cores) of a classic session; (None, None) where they cannot be read,
-    as on a Spark Connect session, which then reads the table as it is."""
-    try:
-        return df.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism
-    except Exception:
-        return None, None
+    partitions = spark.conf.get(PARSE_PARTITIONS, None) if spread else None
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_feed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
