@@ -7,14 +7,17 @@ the same checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from veloledger.plans import history, ingest, upserts, weather
 from veloledger.schemas import STATUS_COLUMNS, WEATHER_COLUMNS
+from veloledger.sinks import tables
 from veloledger.sources.landing import read_landing
 from veloledger.streaming import bronze, hourly, status
 
@@ -96,24 +99,31 @@ def test_hourly_stream_closes_hours_by_landing_time(spark, small, tmp_path):
     assert late.where(F.col("landed_at") < F.col("_extracted_at")).count() == 0
 
 
-def test_status_weather_join_whichever_lands_first(spark, small, tmp_path):
+@pytest.mark.parametrize("weather_first", [True, False])
+def test_status_weather_join_whichever_lands_first(spark, small, tmp_path, weather_first):
     s_files = _files_in_landing_order(spark, small, "status_pages", str(tmp_path))
     w_files = _files_in_landing_order(spark, small, "weather_responses", str(tmp_path))
     s_land, w_land = Landing(str(tmp_path / "ls")), Landing(str(tmp_path / "lw"))
-    paths = {k: str(tmp_path / k) for k in ["h", "o", "j", "cs", "cw"]}
-    w_land.land(w_files[:2])
-    status.weather_observation_stream(spark, w_land.path, paths["o"], paths["cw"], history_path=paths["h"],
-                                      joined_path=paths["j"]).awaitTermination()
-    s_land.land(s_files)
-    status.status_history_stream(spark, s_land.path, paths["h"], paths["cs"], joined_path=paths["j"],
-                                 observations_path=paths["o"]).awaitTermination()
-    w_land.land(w_files[2:])
-    status.weather_observation_stream(spark, w_land.path, paths["o"], paths["cw"], history_path=paths["h"],
-                                      joined_path=paths["j"]).awaitTermination()
-    assert _equal(status.read_dated(spark, paths["j"], status.JOINED_COLUMNS),
+    first, second = (w_land, s_land) if weather_first else (s_land, w_land)
+    files = {id(s_land): s_files, id(w_land): w_files}
+    out = str(tmp_path / "out")
+    for land, part in [(first, slice(0, 2)), (second, slice(0, None)), (first, slice(2, None))]:
+        land.land(files[id(land)][part])
+        status.weather_join_stream(spark, s_land.path, w_land.path, out, str(tmp_path / "c")).awaitTermination()
+    assert _equal(status.read_dated(spark, f"{out}/joined", status.JOINED_COLUMNS),
                   weather.status_with_weather(spark, small))
 
 
+def test_readings_without_any_weather_are_joined_with_nulls(spark, small, tmp_path):
+    s_land, w_land = Landing(str(tmp_path / "ls")), Landing(str(tmp_path / "lw"))
+    s_land.land(_files_in_landing_order(spark, small, "status_pages", str(tmp_path)))
+    out = str(tmp_path / "out")
+    status.weather_join_stream(spark, s_land.path, w_land.path, out, str(tmp_path / "c")).awaitTermination()
+    joined = status.read_dated(spark, f"{out}/joined", status.JOINED_COLUMNS)
+    assert joined.count() == history.station_status_history(spark, small).count()
+    assert joined.where("observed_at IS NOT NULL").count() == 0
+
+
 def test_current_status_upsert_stream(spark, small, tmp_path):
     table = str(tmp_path / "current")
     _twice(spark, small, tmp_path, "status_pages", lambda p: upserts.current_status_stream(
@@ -136,14 +146,38 @@ def test_reprocess_replaces_only_chosen_dates(spark, small, tmp_path):
     bronze_path, quarantine = str(tmp_path / "b"), str(tmp_path / "q")
     dates = upserts._ny_dates(spark, small, ["station_status"])
     upserts.reprocess_status_dates(spark, small, bronze_path, quarantine, dates[0], dates[-1])
-    before = spark.read.parquet(bronze_path).where(F.col("ny_date") != F.lit(dates[0])).count()
+    before = tables.read_dates(spark, bronze_path, "ny_date").where(F.col("ny_date") != F.lit(dates[0])).count()
     upserts.reprocess_status_dates(spark, small, bronze_path, quarantine, dates[0], dates[0])
     upserts.reprocess_status_dates(spark, small, bronze_path, quarantine, dates[0], dates[0])
-    table = spark.read.parquet(bronze_path)
+    table = tables.read_dates(spark, bronze_path, "ny_date")
     assert table.where(F.col("ny_date") != F.lit(dates[0])).count() == before
     assert _equal(table.select(*STATUS_COLUMNS), ingest.ingest_station_status(spark, small))
 
 
+def test_replaced_dates_take_effect_whole_or_not_at_all(spark, tmp_path):
+    path, one, two = str(tmp_path / "t"), dt.date(2026, 1, 1), dt.date(2026, 1, 2)
+
+    def rows(*values):
+        return spark.createDataFrame(list(values), "v int, d date")
+
+    def stored():
+        return sorted((r.d, r.v) for r in tables.read_dates(spark, path, "d").collect())
+    assert tables.read_dates(spark, path, "d") is None
+    tables.replace_dates(rows((1, one), (2, two)), path, "d", [one, two])
+    reader = tables.read_dates(spark, path, "d")
+    failing = rows((3, one)).withColumn("v", F.expr("CAST(raise_error('lost') AS int)"))
+    with pytest.raises(Exception, match="lost"):
+        tables.replace_dates(failing, path, "d", [one])
+    assert stored() == [(one, 1), (two, 2)]
+    tables.replace_dates(rows(), path, "d", [one])
+    assert stored() == [(two, 2)]
+    assert reader.count() == 2
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda r: tables.replace_dates(rows(r), path, "d", [r[1]]), [(4, one), (5, two)]))
+    assert stored() == [(one, 4), (two, 5)]
+    assert tables.read_dates(spark, path, "d", [two]).collect() == [(5, two)]
+
+
 def test_run_ingest_creates_schema_appends_and_counts(spark, small, tmp_path):
     from veloledger.sources.landing import read_feed
     msgs = read_feed(spark, small, "station_status")

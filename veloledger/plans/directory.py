@@ -218,22 +218,25 @@ def orphan_status_stations(spark: SparkSession, landing_dir: str) -> DataFrame:
 def capacity_mismatch(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Readings whose bikes plus docks differ from the station's capacity at that time.
 
-    Capacity comes from the station's latest listing at or before the
-    reading (bucketed as-of join keyed by station).
+    Capacity comes from the latest information snapshot at or before the
+    reading; a station that this snapshot does not list has none. Snapshots
+    are matched to fetch times, of which there are few, not to readings. If a
+    snapshot gives a station several capacities, the greatest counts.
     """
     history = materialized_history(spark, landing_dir)
     listings = (ingest_station_information(spark, landing_dir)
-                .groupBy("station_id", EXTRACTED_AT).agg(F.max("capacity").alias("capacity"))
-                .withColumnRenamed(EXTRACTED_AT, "listed_at"))
+                .groupBy("station_id", F.col(EXTRACTED_AT).alias("listed_at"))
+                .agg(F.max("capacity").alias("capacity")).where(F.col("capacity").isNotNull()))
+    snapshots = ingest_station_information(spark, landing_dir).select(F.col(EXTRACTED_AT).alias("listed_at")).distinct()
+    current = (asof_join(history.select(EXTRACTED_AT).distinct(), snapshots, [], EXTRACTED_AT, "listed_at", [])
+               .select(EXTRACTED_AT, F.col("match.listed_at").alias("listed_at")))
     parts = ["num_bikes_available", "num_bikes_disabled", "num_docks_available", "num_docks_disabled"]
-    total = F.col(parts[0]) + F.col(parts[1]) + F.col(parts[2]) + F.col(parts[3])
-    readings = history.select("station_id", EXTRACTED_AT, total.alias("reported_total"))
-    matched = asof_join(readings, listings, ["station_id"], EXTRACTED_AT, "listed_at", ["capacity"])
-    return (matched.select("station_id", EXTRACTED_AT, F.col("match.capacity").alias("capacity"),
-                           "reported_total")
-            .where(F.col("capacity").isNotNull() & F.col("reported_total").isNotNull()
-                   & (F.col("capacity") != F.col("reported_total")))
-            .withColumn("difference", F.col("reported_total") - F.col("capacity")))
+    total = sum((F.col(c).cast("long") for c in parts[1:]), F.col(parts[0]).cast("long"))
+    return (history.select("station_id", EXTRACTED_AT, total.alias("reported_total"))
+            .join(current, EXTRACTED_AT).join(listings, ["station_id", "listed_at"])
+            .where(F.col("capacity") != F.col("reported_total"))
+            .select("station_id", EXTRACTED_AT, "capacity", "reported_total",
+                    (F.col("reported_total") - F.col("capacity")).alias("difference")))
 
 
 def _readings_with_region(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -394,13 +397,13 @@ FROM status_history WHERE station_id NOT IN (SELECT station_id FROM info_rows) G
 
 CAPACITY_MISMATCH_SQL = with_ctes("status_history", "info_rows") + """
 , listings AS (SELECT station_id, _extracted_at AS listed_at, max(capacity) AS capacity FROM info_rows GROUP BY ALL),
-  matched AS (SELECT h.station_id, h._extracted_at, l.capacity,
-                     h.num_bikes_available + h.num_bikes_disabled + h.num_docks_available + h.num_docks_disabled
-                       AS reported_total
-              FROM status_history h ASOF JOIN listings l
-                ON h.station_id = l.station_id AND h._extracted_at >= l.listed_at)
+  snapshots AS (SELECT DISTINCT listed_at FROM listings),
+  readings AS (SELECT h.station_id, h._extracted_at, s.listed_at,
+                      h.num_bikes_available::BIGINT + h.num_bikes_disabled + h.num_docks_available
+                        + h.num_docks_disabled AS reported_total
+               FROM status_history h ASOF JOIN snapshots s ON h._extracted_at >= s.listed_at)
 SELECT station_id, _extracted_at, capacity, reported_total, reported_total - capacity AS difference
-FROM matched WHERE capacity IS NOT NULL AND reported_total IS NOT NULL AND capacity <> reported_total"""
+FROM readings JOIN listings USING (station_id, listed_at) WHERE capacity <> reported_total"""
 
 _WITH_REGION = with_ctes("status_history", "directory") + """
 , readings AS (SELECT h.*, d.region_id, d.region_name FROM status_history h

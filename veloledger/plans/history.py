@@ -60,14 +60,13 @@ def materialized_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     return station_status_history(spark, landing_dir).checkpoint(eager=True)
 
 
-def write_status_history(history: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write the history partitioned by New York date, replacing the dates it holds.
+def write_status_history(history: DataFrame, path: str, dates: list, fmt: str = "parquet") -> None:
+    """Make ``history`` the whole content of the given New York dates in the stored history.
 
-    Partitioning by date lets later reports prune to the days they need and
-    lets a reload replace whole days without touching others.
+    Other dates stay, and reports read only the days they need
+    (:func:`veloledger.sinks.tables.read_dates`).
     """
-    tables.overwrite_partitions(history.withColumn("ny_date", local_date(EXTRACTED_AT)),
-                                path, ["ny_date"], fmt=fmt)
+    tables.replace_dates(history.withColumn("ny_date", local_date(EXTRACTED_AT)), path, "ny_date", dates, fmt)
 
 
 def latest_readings(history: DataFrame) -> DataFrame:

@@ -167,17 +167,18 @@ def reprocess_status_dates(spark: SparkSession, landing_dir: str, bronze_path: s
                            first: dt.date, last: dt.date, fmt: str = "parquet") -> None:
     """Rebuild the bronze status rows of New York dates ``first``..``last`` from the landing table.
 
-    The bronze table is partitioned by ``ny_date``; the rebuilt dates are
-    written with dynamic partition overwrite, so other dates are untouched and
-    each date is swapped in whole. Rejected messages of the range are
-    quarantined the same way. Rerunning the same range gives the same table.
+    Each date is replaced whole, also when it has no valid message any more;
+    other dates are untouched and readers never see half a date. Rejected
+    messages of the range are quarantined the same way. Rerunning the same
+    range gives the same table.
     """
+    dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     msgs = messages_of_ny_dates(spark, landing_dir, "station_status", first, last)
     parsed = parse_feed(msgs, "station_status")
     rows = feed_rows(parsed, "station_status").withColumn("ny_date", local_date(EXTRACTED_AT))
-    tables.overwrite_partitions(rows, bronze_path, ["ny_date"], fmt=fmt)
+    tables.replace_dates(rows, bronze_path, "ny_date", dates, fmt)
     rejected = quarantine_rows(parsed, "station_status").withColumn("ny_date", local_date("fetched_at"))
-    tables.overwrite_partitions(rejected, quarantine_path, ["ny_date"], fmt=fmt)
+    tables.replace_dates(rejected, quarantine_path, "ny_date", dates, fmt)
 
 
 def reprocess_date_range(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -190,8 +191,7 @@ def reprocess_date_range(spark: SparkSession, landing_dir: str) -> DataFrame:
     first, last = dates[0], dates[min(1, len(dates) - 1)]
     reprocess_status_dates(spark, landing_dir, bronze, quarantine, first, last)
     reprocess_status_dates(spark, landing_dir, bronze, quarantine, first, last)
-    return (tables.read_table(spark, bronze, fmt="parquet")
-            .where((F.col("ny_date") >= F.lit(first)) & (F.col("ny_date") <= F.lit(last)))
+    return (tables.read_dates(spark, bronze, "ny_date").where(F.col("ny_date").between(first, last))
             .select(*STATUS_COLUMNS))
 
 

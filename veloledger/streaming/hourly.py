@@ -1,11 +1,12 @@
 """Streaming hourly availability with hours closed by landing time.
 
-An hour of readings (``hour_start`` = fetch time truncated to the hour) is
-closed once messages landed ``close_after`` (default 3 hours) past its start
-have been seen, that is two hours after the hour ends. A reading counts
-toward its hour only if it lands before then; readings arriving for a closed
-hour, or landing after its deadline, go to a side table of late readings and
-never change an emitted hour. Each hour is emitted once, final.
+An hour of readings (``hour_start`` = fetch time truncated to the hour) has a
+deadline ``close_after_hours`` (default 3) past its start. A reading counts
+toward its hour if a message carrying it landed before the deadline. Files may
+arrive slightly out of landing order, so an hour is emitted only when messages
+landed ``slack_minutes`` past its deadline have been seen. Each hour is emitted
+once, final. Readings that did not count go to a side table; further copies of
+a reading that counted go nowhere.
 
 State lives in tables (see :mod:`veloledger.streaming.status`):
 
@@ -54,24 +55,24 @@ def _status_rows_with_landing(batch: DataFrame) -> DataFrame:
             .select(*names, EXTRACTED_AT, "landed_at"))
 
 
-def _dates_between(low, high) -> tuple:
+def _dates_between(low, high, close_after_hours: int) -> tuple:
     """New York dates that readings of hours closing in (low, high] can fall on (padded a day)."""
-    lo = (low - dt.timedelta(days=1)).date() if low is not None else None
+    lo = (low - dt.timedelta(hours=24 + close_after_hours)).date() if low is not None else None
     hi = (high + dt.timedelta(days=1)).date() if high.year < 9999 else None
     return lo, hi
 
 
-def emit_hours(counted: DataFrame, low, high) -> DataFrame:
+def emit_hours(counted: DataFrame, low, high, close_after_hours: int = 3) -> DataFrame:
     """Hours whose deadline falls in (low, high]: aggregated counted readings.
 
     Only the date partitions those hours can fall on are read.
     """
-    lo, hi = _dates_between(low, high)
+    lo, hi = _dates_between(low, high, close_after_hours)
     if lo is not None:
         counted = counted.where(F.col(DATE) >= F.lit(lo))
     if hi is not None:
         counted = counted.where(F.col(DATE) <= F.lit(hi))
-    deadline = hour_start(EXTRACTED_AT) + F.expr("INTERVAL 3 HOURS")
+    deadline = hour_start(EXTRACTED_AT) + F.expr(f"INTERVAL {close_after_hours} HOURS")
     rows = counted.drop(DATE).where(deadline <= F.lit(high))
     if low is not None:
         rows = rows.where(deadline > F.lit(low))
@@ -81,7 +82,8 @@ def emit_hours(counted: DataFrame, low, high) -> DataFrame:
 def hourly_availability_stream(spark: SparkSession, landing_path: str, out_dir: str,
                                checkpoint_path: str, trigger: str | None = "availableNow",
                                max_files_per_trigger: int | None = None,
-                               close_after_hours: int = 3, fmt: str = "parquet") -> StreamingQuery:
+                               close_after_hours: int = 3, slack_minutes: int = 60,
+                               fmt: str = "parquet") -> StreamingQuery:
     """Start the stream; results go to ``out_dir/hours``, late readings to ``out_dir/late``."""
     counted_path, progress_path = f"{out_dir}/counted", f"{out_dir}/progress"
     hours_path, late_path = f"{out_dir}/hours", f"{out_dir}/late"
@@ -97,13 +99,18 @@ def hourly_availability_stream(spark: SparkSession, landing_path: str, out_dir:
             on_time = F.col("landed_at") < deadline
             if before is not None:
                 on_time = on_time & (deadline > F.lit(before))
-            write_batch_folder(rows.where(~on_time), late_path, batch_id, fmt)
             merge_history(rows.where(on_time).select(*STATUS_COLUMNS), counted_path, fmt)
+            counted = tables.read_dates(spark, counted_path, DATE, fmt=fmt)
+            late = rows.where(~on_time)
+            if counted is not None:
+                late = late.join(counted.select("station_id", EXTRACTED_AT), ["station_id", EXTRACTED_AT], "left_anti")
+            write_batch_folder(late, late_path, batch_id, fmt)
             seen = rows.agg(F.max("landed_at").alias("m")).first()["m"]
+            if seen is not None:
+                seen -= dt.timedelta(minutes=slack_minutes)
             after = max([w for w in (before, seen) if w is not None], default=None)
-            if after is not None and tables.path_exists(spark, counted_path):
-                counted = tables.read_table(spark, counted_path, fmt)
-                write_batch_folder(emit_hours(counted, before, after), hours_path, batch_id, fmt)
+            if after is not None and counted is not None:
+                write_batch_folder(emit_hours(counted, before, after, close_after_hours), hours_path, batch_id, fmt)
             progress = spark.createDataFrame([(after,)], "watermark timestamp")
             write_batch_folder(progress, progress_path, batch_id, fmt)
         finally:
@@ -114,15 +121,15 @@ def hourly_availability_stream(spark: SparkSession, landing_path: str, out_dir:
     return _trigger(writer, trigger).start()
 
 
-def close_remaining_hours(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> None:
+def close_remaining_hours(spark: SparkSession, out_dir: str, close_after_hours: int = 3,
+                          fmt: str = "parquet") -> None:
     """At the end of a finite input, emit the hours still open (as if time moved on)."""
-    counted_path, progress_path = f"{out_dir}/counted", f"{out_dir}/progress"
-    if not tables.path_exists(spark, counted_path):
+    counted = tables.read_dates(spark, f"{out_dir}/counted", DATE, fmt=fmt)
+    if counted is None:
         return
-    before = _watermark(spark, progress_path, 1 << 62, fmt)
+    before = _watermark(spark, f"{out_dir}/progress", 1 << 62, fmt)
     far = dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc)
-    counted = tables.read_table(spark, counted_path, fmt)
-    write_batch_folder(emit_hours(counted, before, far), f"{out_dir}/hours", 1 << 40, fmt)
+    write_batch_folder(emit_hours(counted, before, far, close_after_hours), f"{out_dir}/hours", 1 << 40, fmt)
 
 
 def read_hours(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> DataFrame:

@@ -21,6 +21,8 @@ Tables maintained (all optional except the history):
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,7 @@ from veloledger.functions.timefn import local_date
 from veloledger.operators.parse import feed_rows, parse_feed
 from veloledger.operators.sequence import with_previous
 from veloledger.plans.history import snapshot_totals, status_history
-from veloledger.plans.weather import OBSERVATION_VALUES, snapshot_weather
+from veloledger.plans.weather import LAST_SECOND, OBSERVATION_VALUES, snapshot_weather
 from veloledger.schemas import EXTRACTED_AT, STATUS_COLUMNS, WEATHER_COLUMNS
 from veloledger.sinks import tables
 from veloledger.sources.landing import stream_landing
@@ -54,24 +56,21 @@ def merge_history(rows: DataFrame, history_path: str, fmt: str = "parquet") -> l
     """Merge bronze status rows into the date-partitioned history; returns touched dates."""
     updates = _dated(status_history(rows), EXTRACTED_AT).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return tables.merge_partitions(updates, history_path, DATE, _history_combine, fmt)
+        return tables.merge_dates(updates, history_path, DATE, _history_combine, fmt)
     finally:
         updates.unpersist()
 
 
 def read_history(spark: SparkSession, history_path: str, dates=None, fmt: str = "parquet") -> DataFrame:
     """History rows (all, or of some dates), with the ``ny_date`` column."""
-    df = tables.read_table(spark, history_path, fmt)
-    if dates is not None:
-        df = df.where(F.col(DATE).isin(list(dates)))
-    return df
+    return tables.read_dates(spark, history_path, DATE, dates, fmt)
 
 
 def refresh_totals(spark: SparkSession, history_path: str, totals_path: str, dates,
                    fmt: str = "parquet") -> None:
     """Recompute snapshot totals of the given dates from the history."""
     totals = _dated(snapshot_totals(read_history(spark, history_path, dates, fmt).drop(DATE)), EXTRACTED_AT)
-    tables.overwrite_partitions(totals, totals_path, [DATE], fmt=fmt)
+    tables.replace_dates(totals, totals_path, DATE, dates, fmt)
 
 
 def refresh_alerts(spark: SparkSession, history_path: str, alerts_path: str, dates,
@@ -81,16 +80,16 @@ def refresh_alerts(spark: SparkSession, history_path: str, alerts_path: str, dat
     A station's state just before that date is the last event it had before
     it ('became_empty' means it was empty), read from the alerts table; so a
     late reading changes exactly the events that depend on it. Every date in
-    the recomputed range is rewritten (a marker row with NULL event keeps a
-    date without events present, so stale events cannot survive).
+    the recomputed range is replaced, so stale events cannot survive.
     """
     start = min(dates)
-    hist = (read_history(spark, history_path, None, fmt).where(F.col(DATE) >= F.lit(start))
-            .where(F.col("num_bikes_available").isNotNull()))
-    known = tables.path_exists(spark, alerts_path)
+    hist = read_history(spark, history_path, None, fmt).where(F.col(DATE) >= F.lit(start))
+    recomputed = [r[0] for r in hist.select(DATE).distinct().collect()]
+    hist = hist.where(F.col("num_bikes_available").isNotNull())
+    stored = tables.read_dates(spark, alerts_path, DATE, fmt=fmt)
+    known = stored is not None
     if known:
-        before = (tables.read_table(spark, alerts_path, fmt)
-                  .where((F.col(DATE) < F.lit(start)) & F.col("event").isNotNull())
+        before = (stored.where(F.col(DATE) < F.lit(start))
                   .groupBy("station_id").agg(F.max_by("event", "event_at").alias("_last_event"))
                   .select("station_id", (F.col("_last_event") == "became_empty").alias("_was_empty")))
     empty = F.col("num_bikes_available") == 0
@@ -105,21 +104,12 @@ def refresh_alerts(spark: SparkSession, history_path: str, alerts_path: str, dat
               .select("station_id", F.col(EXTRACTED_AT).alias("event_at"),
                       F.when(F.col("_empty"), F.lit("became_empty")).otherwise(F.lit("refilled")).alias("event"),
                       "num_bikes_available", DATE))
-    markers = (hist.select(DATE).distinct()
-               .select(F.lit(None).cast("string").alias("station_id"),
-                       F.lit(None).cast("timestamp").alias("event_at"),
-                       F.lit(None).cast("string").alias("event"),
-                       F.lit(None).cast("int").alias("num_bikes_available"), DATE))
-    out = events.unionByName(markers)
-    from veloledger.session import checkpoint_root
-    checkpoint_root(spark)
-    tables.overwrite_partitions(out.checkpoint(eager=True), alerts_path, [DATE], fmt=fmt)
+    tables.replace_dates(events, alerts_path, DATE, recomputed, fmt)
 
 
 def read_alerts(spark: SparkSession, alerts_path: str, fmt: str = "parquet") -> DataFrame:
-    """Alert events, without date markers."""
-    return (tables.read_table(spark, alerts_path, fmt).where(F.col("event").isNotNull())
-            .select(*ALERT_COLUMNS))
+    """Alert events."""
+    return read_dated(spark, alerts_path, ALERT_COLUMNS, fmt)
 
 
 def _observation_combine(df: DataFrame) -> DataFrame:
@@ -132,35 +122,39 @@ def _observation_combine(df: DataFrame) -> DataFrame:
 
 def merge_observations(weather_rows: DataFrame, obs_path: str, fmt: str = "parquet") -> list:
     """Merge bronze weather rows into distinct observations per ``dt``; returns touched dates."""
-    obs = (weather_rows.where(F.col("dt").isNotNull())
+    obs = (weather_rows.where(F.col("dt").between(-LAST_SECOND, LAST_SECOND))
            .select(F.timestamp_seconds("dt").alias("observed_at"), *OBSERVATION_VALUES,
                    F.col(EXTRACTED_AT).alias("first_fetched_at")))
     updates = _observation_combine(obs).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return tables.merge_partitions(updates, obs_path, DATE, _observation_combine, fmt)
+        return tables.merge_dates(updates, obs_path, DATE, _observation_combine, fmt)
     finally:
         updates.unpersist()
 
 
 def refresh_joined(spark: SparkSession, history_path: str, obs_path: str, joined_path: str,
                    dates, fmt: str = "parquet") -> None:
-    """Recompute weather-joined readings of the given dates."""
-    if not (tables.path_exists(spark, history_path) and tables.path_exists(spark, obs_path)):
+    """Recompute weather-joined readings of the given dates; without any weather yet, it is NULL."""
+    hist = read_history(spark, history_path, dates, fmt)
+    if hist is None:
         return
-    hist = read_history(spark, history_path, dates, fmt).drop(DATE)
-    obs = tables.read_table(spark, obs_path, fmt)
     cols = ["temp", "rain_1h", "wind_speed", "weather_main"]
-    match = snapshot_weather(hist, obs, cols)
-    joined = (hist.select("station_id", EXTRACTED_AT, "num_bikes_available", "num_docks_available")
-              .join(match, EXTRACTED_AT, "left").select(*JOINED_COLUMNS))
-    tables.overwrite_partitions(_dated(joined, EXTRACTED_AT), joined_path, [DATE], fmt=fmt)
+    readings = hist.select("station_id", EXTRACTED_AT, "num_bikes_available", "num_docks_available")
+    # an observation serves readings up to an hour later, so the day before is enough
+    near = sorted({d - dt.timedelta(days=i) for d in dates for i in (0, 1)})
+    obs = tables.read_dates(spark, obs_path, DATE, near, fmt)
+    if obs is None:
+        types = {"observed_at": "timestamp", "weather_main": "string"}
+        joined = readings.select("*", *[F.lit(None).cast(types.get(c, "double")).alias(c)
+                                        for c in ["observed_at", *cols]])
+    else:
+        joined = readings.join(snapshot_weather(hist, obs, cols), EXTRACTED_AT, "left")
+    tables.replace_dates(_dated(joined.select(*JOINED_COLUMNS), EXTRACTED_AT), joined_path, DATE, dates, fmt)
 
 
 def status_history_stream(spark: SparkSession, landing_path: str, history_path: str,
                           checkpoint_path: str, totals_path: str | None = None,
-                          alerts_path: str | None = None, joined_path: str | None = None,
-                          observations_path: str | None = None,
-                          trigger: str | None = "availableNow",
+                          alerts_path: str | None = None, trigger: str | None = "availableNow",
                           max_files_per_trigger: int | None = None,
                           fmt: str = "parquet") -> StreamingQuery:
     """Start the stream that maintains the status history and the tables derived from it."""
@@ -170,55 +164,47 @@ def status_history_stream(spark: SparkSession, landing_path: str, history_path:
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = feed_rows(parse_feed(batch, "station_status"), "station_status")
         dates = merge_history(rows, history_path, fmt)
-        if not dates:
-            return
-        if totals_path:
+        if dates and totals_path:
             refresh_totals(spark, history_path, totals_path, dates, fmt)
-        if alerts_path:
+        if dates and alerts_path:
             refresh_alerts(spark, history_path, alerts_path, dates, fmt)
-        if joined_path and observations_path:
-            refresh_joined(spark, history_path, observations_path, joined_path, dates, fmt)
 
     writer = (messages.writeStream.foreachBatch(write)
               .option("checkpointLocation", checkpoint_path).queryName("status_history"))
     return _trigger(writer, trigger).start()
 
 
-def weather_observation_stream(spark: SparkSession, landing_path: str, observations_path: str,
-                               checkpoint_path: str, history_path: str | None = None,
-                               joined_path: str | None = None, trigger: str | None = "availableNow",
-                               max_files_per_trigger: int | None = None,
-                               fmt: str = "parquet") -> StreamingQuery:
-    """Start the stream that maintains distinct weather observations.
+def weather_join_stream(spark: SparkSession, status_path: str, weather_path: str, out_dir: str,
+                        checkpoint_path: str, trigger: str | None = "availableNow",
+                        max_files_per_trigger: int | None = None, fmt: str = "parquet") -> StreamingQuery:
+    """Start the stream that gives each station reading the weather current at that moment.
 
-    With a history and a joined table, readings of the dates an observation
-    can affect (up to one hour after it) are re-joined, so whichever stream
-    lands first, the joined table ends equal to the batch join.
+    One query reads both landing folders and owns ``out_dir``, so no other
+    job can undo its work. Each batch joins again the dates of its readings
+    and those that its observations can affect (up to one hour later), so the
+    result is the same whichever feed lands first.
     """
-    messages = stream_landing(spark, landing_path, max_files_per_trigger=max_files_per_trigger)
-    messages = messages.where(F.col("feed") == "weather")
+    sources = [stream_landing(spark, path, max_files_per_trigger=max_files_per_trigger)
+               for path in (status_path, weather_path)]
+    history, observations = f"{out_dir}/history", f"{out_dir}/observations"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = feed_rows(parse_feed(batch, "weather"), "weather").select(*WEATHER_COLUMNS)
-        touched = merge_observations(rows, observations_path, fmt)
-        if touched and history_path and joined_path:
-            later = [d for d in touched] + [_next_day(d) for d in touched]
-            refresh_joined(spark, history_path, observations_path, joined_path, sorted(set(later)), fmt)
-
-    writer = (messages.writeStream.foreachBatch(write)
-              .option("checkpointLocation", checkpoint_path).queryName("weather_observations"))
+        def rows(feed):
+            return feed_rows(parse_feed(batch.where(F.col("feed") == feed), feed), feed)
+        dates = set(merge_history(rows("station_status"), history, fmt))
+        for day in merge_observations(rows("weather").select(*WEATHER_COLUMNS), observations, fmt):
+            dates |= {day, day + dt.timedelta(days=1)}
+        refresh_joined(spark, history, observations, f"{out_dir}/joined", sorted(dates), fmt)
+
+    writer = (sources[0].unionByName(sources[1]).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint_path).queryName("weather_join"))
     return _trigger(writer, trigger).start()
 
 
-def _next_day(d):
-    import datetime as dt
-    return d + dt.timedelta(days=1)
-
-
 def read_dated(spark: SparkSession, path: str, columns: list[str], fmt: str = "parquet") -> DataFrame:
     """Rows of a date-partitioned table maintained here, in the given columns."""
-    return tables.read_table(spark, path, fmt).select(*columns)
+    return tables.read_dates(spark, path, DATE, fmt=fmt).select(*columns)
 
 
-__all__ = ["status_history_stream", "weather_observation_stream", "read_alerts", "read_dated",
+__all__ = ["status_history_stream", "weather_join_stream", "read_alerts", "read_dated",
            "STATUS_COLUMNS", "ALERT_COLUMNS", "JOINED_COLUMNS"]
