@@ -9,16 +9,18 @@ import os
 
 import duckdb
 
-LANDING_TABLES = ["status_pages", "information_pages", "region_responses", "weather_responses"]
+LANDING_TABLES = ["status_pages", "information_pages", "region_responses", "weather_responses", "trip_pages"]
 
 
-def run_sql(folder: str, sql: str):
-    """Rows of ``sql`` with the landing tables of ``folder`` registered as views."""
+def run_sql(folder: str, sql: str, views: dict | None = None):
+    """Rows of ``sql`` with the landing tables of ``folder`` (and other frames) registered as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for table in LANDING_TABLES:
         path = os.path.join(folder, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+    for name, frame in (views or {}).items():
+        con.register(name, frame)
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()
@@ -60,10 +62,10 @@ def spark_rows(df):
     return cols, [r.asDict(recursive=True) for r in df.collect()]
 
 
-def compare(df, folder: str, sql: str) -> tuple[bool, str]:
+def compare(df, folder: str, sql: str, views: dict | None = None) -> tuple[bool, str]:
     """(equal, message) for a Spark DataFrame against reference SQL."""
     cols, srows = spark_rows(df)
-    names, drows = run_sql(folder, sql)
+    names, drows = run_sql(folder, sql, views)
     if [n.lower() for n in names] != [c.lower() for c in cols]:
         return False, f"columns differ: {cols} vs {names}"
     a = normalized(srows, cols)

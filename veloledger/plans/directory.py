@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from veloledger.functions.geo import haversine_m
-from veloledger.functions.timefn import hour_start, local_date, local_hour
+from veloledger.functions.timefn import hour_start, local_date, local_hour, minutes_between, ny_date_bounds
 from veloledger.operators.asof import asof_join
 from veloledger.plans.bronze_sql import ny_date as _ny_date_sql
 from veloledger.plans.bronze_sql import with_ctes
-from veloledger.plans.history import materialized_history, station_status_history
+from veloledger.plans.history import (STATION_OUTAGE_INTERVALS_SQL, materialized_history, outage_intervals,
+                                      station_status_history)
 from veloledger.plans.ingest import ingest_station_information, ingest_system_regions
 from veloledger.schemas import EXTRACTED_AT
 
@@ -239,6 +240,25 @@ def capacity_mismatch(spark: SparkSession, landing_dir: str) -> DataFrame:
                     (F.col("reported_total") - F.col("capacity")).alias("difference")))
 
 
+def region_outage_minutes(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Station-minutes out of service per region and New York day.
+
+    Outages are split at New York midnight; an open one lasts to its last reading.
+    """
+    outages = outage_intervals(materialized_history(spark, landing_dir))
+    until = F.coalesce("ended_at", "last_out_at")
+    days = outages.select("station_id", "started_at", until.alias("until"),
+                          F.explode(F.sequence(local_date("started_at"), local_date(until))).alias("ny_date"))
+    midnight, next_midnight = ny_date_bounds(F.col("ny_date"))
+    minutes = minutes_between(F.greatest("started_at", midnight), F.least("until", next_midnight))
+    directory = current_station_directory(spark, landing_dir).select("station_id", "region_id", "region_name")
+    return (days.withColumn("minutes", minutes).where(F.col("minutes") > 0)
+            .join(directory, "station_id", "left").groupBy("region_id", "ny_date")
+            .agg(F.max("region_name").alias("region_name"), F.count_distinct("station_id").alias("stations"),
+                 F.sum("minutes").alias("outage_minutes"))
+            .select("region_id", "region_name", "ny_date", "stations", "outage_minutes"))
+
+
 def _readings_with_region(spark: SparkSession, landing_dir: str) -> DataFrame:
     history = materialized_history(spark, landing_dir)
     directory = current_station_directory(spark, landing_dir).select("station_id", "region_id", "region_name")
@@ -405,6 +425,22 @@ CAPACITY_MISMATCH_SQL = with_ctes("status_history", "info_rows") + """
 SELECT station_id, _extracted_at, capacity, reported_total, reported_total - capacity AS difference
 FROM readings JOIN listings USING (station_id, listed_at) WHERE capacity <> reported_total"""
 
+REGION_OUTAGE_MINUTES_SQL = with_ctes("status_history", "directory") + f"""
+, last_readings AS (SELECT station_id, max(_extracted_at) AS last_at FROM status_history
+                    WHERE is_installed IS NOT NULL OR is_renting IS NOT NULL GROUP BY station_id),
+  outages AS (SELECT station_id, started_at, coalesce(ended_at, last_at) AS until
+              FROM ({STATION_OUTAGE_INTERVALS_SQL}) JOIN last_readings USING (station_id)),
+  days AS (SELECT *, CAST(unnest(generate_series({_ny_date_sql("started_at")}, {_ny_date_sql("until")},
+                                                 INTERVAL 1 DAY)) AS DATE) AS ny_date FROM outages),
+  bounds AS (SELECT *, (ny_date::TIMESTAMP AT TIME ZONE 'America/New_York') AT TIME ZONE 'UTC' AS midnight,
+                    ((ny_date + 1)::TIMESTAMP AT TIME ZONE 'America/New_York') AT TIME ZONE 'UTC' AS next_midnight
+             FROM days),
+  parts AS (SELECT station_id, ny_date, epoch_us(least(until, next_midnight)) / 6e7
+                   - epoch_us(greatest(started_at, midnight)) / 6e7 AS minutes FROM bounds)
+SELECT region_id, max(region_name) AS region_name, ny_date, count(DISTINCT station_id) AS stations,
+       sum(minutes) AS outage_minutes
+FROM parts LEFT JOIN directory USING (station_id) WHERE minutes > 0 GROUP BY region_id, ny_date"""
+
 _WITH_REGION = with_ctes("status_history", "directory") + """
 , readings AS (SELECT h.*, d.region_id, d.region_name FROM status_history h
                LEFT JOIN directory d USING (station_id))

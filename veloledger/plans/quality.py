@@ -36,6 +36,28 @@ def validate_landed_responses(spark: SparkSession, landing_dir: str) -> DataFram
                     "status_code", "reason"))
 
 
+def quarantine_reason_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Rejected messages per feed, reason and New York week, with the change from the week before.
+
+    Every (feed, reason) that occurs has a row for each week of the landed span.
+    """
+    def week(ts):
+        return F.date_sub(F.next_day(local_date(ts), "Mon"), 7)
+    span = read_all_landing(spark, landing_dir, spread=False).agg(
+        F.min(week("fetched_at")).alias("first"), F.max(week("fetched_at")).alias("last")).first()
+    key = ["feed", "reason", "week_start"]
+    rejected = (validate_landed_responses(spark, landing_dir)
+                .groupBy("feed", "reason", week("fetched_at").alias("week_start"))
+                .agg(F.count_distinct(F.struct("source", "response_id")).alias("messages")))
+    weeks = F.sequence(F.lit(span["first"]).cast("date"), F.lit(span["last"]).cast("date"), F.expr("INTERVAL 7 DAYS"))
+    # each count stands in its own week, and 0 in all the others
+    filled = (rejected.withColumn("week", F.explode(weeks))
+              .groupBy("feed", "reason", F.col("week").alias("week_start"))
+              .agg(F.sum(F.when(F.col("week") == F.col("week_start"), F.col("messages")).otherwise(0)).alias("messages")))
+    previous = F.lag("messages").over(Window.partitionBy("feed", "reason").orderBy("week_start"))
+    return filled.withColumn("change", F.col("messages") - previous).select(*key, "messages", "change")
+
+
 def load_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Per feed and fetch: landed messages, rejected ones and bronze rows produced."""
     return (judged_messages(spark, landing_dir)
@@ -273,3 +295,15 @@ UNKNOWN_FIELD_INVENTORY_SQL = _JUDGED + """
 SELECT feed, field, count(*) AS units, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
 FROM keyed WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.feed = keyed.feed AND k.field = keyed.field)
 GROUP BY feed, field"""
+
+QUARANTINE_REASON_TREND_SQL = f"""
+WITH landed AS (SELECT fetched_at FROM status_pages UNION ALL SELECT fetched_at FROM information_pages
+                UNION ALL SELECT fetched_at FROM region_responses UNION ALL SELECT fetched_at FROM weather_responses),
+  weeks AS (SELECT DISTINCT date_trunc('week', fetched_at AT TIME ZONE 'America/New_York')::DATE AS w FROM landed),
+  all_weeks AS (SELECT CAST(unnest(generate_series(min(w), max(w), INTERVAL 7 DAY)) AS DATE) AS week_start FROM weeks),
+  rejected AS (SELECT *, date_trunc('week', (fetched_at AT TIME ZONE 'UTC') AT TIME ZONE 'America/New_York')::DATE AS w
+               FROM ({VALIDATE_LANDED_RESPONSES_SQL})),
+  counts AS (SELECT r.feed, r.reason, week_start,
+                    count(DISTINCT (source, response_id)) FILTER (w = week_start) AS messages
+             FROM rejected r CROSS JOIN all_weeks GROUP BY ALL)
+SELECT *, messages - lag(messages) OVER (PARTITION BY feed, reason ORDER BY week_start) AS change FROM counts"""

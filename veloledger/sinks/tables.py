@@ -53,6 +53,23 @@ def append(df: DataFrame, path: str | None = None, fmt: str = "parquet", table:
     return int(obs.get.get("rows", 0))
 
 
+def load_once(df: DataFrame, table: str, load: str, fmt: str = "parquet") -> None:
+    """Append ``df`` to the named table as the load ``load``, creating schema and table if missing.
+
+    The rows carry their load in the partition column ``load_id``; repeating a
+    load replaces its own rows, so it is never there twice.
+    """
+    spark = df.sparkSession
+    if "." in table:
+        ensure_namespace(spark, table.rsplit(".", 1)[0])
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(table)} ({columns}, load_id string) "
+              f"USING {fmt} PARTITIONED BY (load_id)")
+    names = ", ".join(quote(c) for c in df.columns)
+    spark.sql(f"INSERT OVERWRITE TABLE {quote(table)} PARTITION (load_id = '{load}') SELECT {names} FROM {{rows}}",
+              rows=df)
+
+
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Read a table folder written by this module."""
     reader = spark.read.format(fmt)

@@ -21,6 +21,7 @@ from veloledger.operators.parse import feed_rows, parse_feed
 from veloledger.plans.ingest import quarantine_rows
 from veloledger.schemas import (INFORMATION_COLUMNS, REGION_COLUMNS, STATUS_COLUMNS,
                                 WEATHER_COLUMNS)
+from veloledger.sinks import tables
 from veloledger.sources.landing import stream_landing
 
 BRONZE_COLUMNS = {
@@ -68,6 +69,34 @@ def ingest_stream(spark: SparkSession, landing_path: str, feed: str, bronze_path
     return _trigger(writer, trigger).start()
 
 
+def fill_table(messages: DataFrame, feed: str, table: str, quarantine_table: str, load: str) -> None:
+    """Load a batch of landed messages into named tables; repeating the load adds nothing."""
+    parsed = parse_feed(messages, feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tables.load_once(feed_rows(parsed, feed), table, load)
+        tables.load_once(quarantine_rows(parsed, feed), quarantine_table, load)
+    finally:
+        parsed.unpersist()
+
+
+def fill_table_stream(spark: SparkSession, landing_path: str, feed: str, table: str, quarantine_table: str,
+                      checkpoint_path: str, load_prefix: str = "stream", trigger: str | None = "availableNow",
+                      max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start a stream that appends to the named tables that :func:`fill_table` fills.
+
+    Each micro-batch is a load of its own. A stream with a new checkpoint
+    counts its batches from 0 again and needs a ``load_prefix`` of its own.
+    """
+    messages = stream_landing(spark, landing_path, max_files_per_trigger=max_files_per_trigger)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fill_table(batch, feed, table, quarantine_table, f"{load_prefix}-{batch_id}")
+
+    writer = (messages.where(F.col("feed") == feed).writeStream.foreachBatch(write)
+              .option("checkpointLocation", checkpoint_path).queryName(f"fill_{feed}"))
+    return _trigger(writer, trigger).start()
+
+
 def read_stream_output(spark: SparkSession, path: str, columns: list[str], fmt: str = "parquet") -> DataFrame:
     """Rows written by a stream into batch folders, without the batch column."""
     return spark.read.format(fmt).load(path).select(*columns)
