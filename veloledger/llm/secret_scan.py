@@ -138,6 +138,9 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     found = documents.select("doc_id", find_secrets("text").alias("_found"))
     known = F.filter("_found", lambda s: s["kind"] != "random")
-    count = {k: F.size(F.filter("_found", lambda s, k=k: s["kind"] == k)).cast("long") for k in KINDS[:3]}
-    return found.select("doc_id", *[n.alias(f"n_{k}") for k, n in count.items()],
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("_found", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS[:3]],
                         F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("_found")).alias("spans"))
