@@ -26,9 +26,11 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Texts that are split into words at once.
-BATCH_TEXTS = 2000
+BATCH_TEXTS = 500
 #: Words whose ids are kept from one batch to the next, about.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
+#: Pairs of pieces whose fit is kept.
+KNOWN_PAIRS = 300_000
 
 
 class PieceModel:
@@ -122,7 +124,7 @@ class PieceModel:
                 path.append(path[start] + four[piece])
             before = marked
             codes[word] = path[-1]
-        if len(apart) > 1_000_000:
+        if len(apart) > KNOWN_PAIRS:
             apart.clear()
         return codes
 
@@ -183,11 +185,13 @@ def encoded(text: Column | str, model: bytes) -> Column:
     """Column of piece ids; none for null and empty texts."""
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        codes, values = _loaded(model), []
-        for at in range(0, len(texts), BATCH_TEXTS):
-            values += codes.encode(texts[at:at + BATCH_TEXTS].to_pylist())
-        ends = np.cumsum([0] + [len(v) // 4 for v in values], dtype=np.int64)
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(values), "<i4")))
+        codes, parts = _loaded(model), []
+        for at in range(0, max(1, len(texts)), BATCH_TEXTS):
+            values = codes.encode(texts[at:at + BATCH_TEXTS].to_pylist())
+            ends = np.cumsum([0] + [len(v) // 4 for v in values], dtype=np.int64)
+            parts.append(pa.ListArray.from_arrays(
+                pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(values), "<i4"))))
+        return pa.concat_arrays(parts)
     return encode(text)
 
 

@@ -14,7 +14,7 @@ import math
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
@@ -98,14 +98,15 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-@F.pandas_udf(SPANS)
-def find_secrets(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(SPANS)
+def find_secrets(texts: pa.Array) -> pa.Array:
     """Column function: the secrets of each text as an array (empty for null)."""
-    return pd.Series([[{"kind": k, "start": a, "end": b} for k, a, b in secret_spans(t)] for t in texts], dtype=object)
+    return pa.array([[{"kind": k, "start": a, "end": b} for k, a, b in secret_spans(t)] for t in texts.to_pylist()],
+                    pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})))
 
 
-@F.pandas_udf(StringType())
-def masked(texts: pd.Series) -> pd.Series:
+@F.arrow_udf(StringType())
+def masked(texts: pa.Array) -> pa.Array:
     """Column function: each text with its secrets replaced by ``[SECRET]``; null stays null."""
     def mask(text: str | None) -> str | None:
         if not text:
@@ -116,7 +117,7 @@ def masked(texts: pd.Series) -> pd.Series:
                 parts += text[at:start], "[SECRET]"
             at = max(at, end)
         return "".join(parts) + text[at:] if parts else text
-    return pd.Series([mask(t) for t in texts], dtype=object)
+    return pa.array([mask(t) for t in texts.to_pylist()], pa.string())
 
 
 def mask_secrets(documents: DataFrame) -> DataFrame:
