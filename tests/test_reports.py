@@ -39,7 +39,7 @@ def test_quantiles_are_within_rank_tolerance(spark, small):
 
 
 def _norm(s):
-    s = unicodedata.normalize("NFKC", s).casefold()
+    s = unicodedata.normalize("NFKC", unicodedata.normalize("NFKC", s).casefold())
     return " ".join(s.split())
 
 

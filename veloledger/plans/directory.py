@@ -22,6 +22,7 @@ from veloledger.plans.history import (STATION_OUTAGE_INTERVALS_SQL, materialized
                                       station_status_history)
 from veloledger.plans.ingest import ingest_station_information, ingest_system_regions
 from veloledger.schemas import EXTRACTED_AT
+from veloledger.session import saved
 
 DIRECTORY_COLUMNS = ["station_id", "name", "short_name", "lat", "lon", "capacity", "region_id",
                      "region_name", "station_type", "active", "listed_at"]
@@ -98,6 +99,21 @@ def information_history(info: DataFrame) -> DataFrame:
         "is_current", F.col("valid_to").isNull())
 
 
+def merge_information_history(history: DataFrame | None, info: DataFrame) -> DataFrame:
+    """The history with new snapshots merged in; a version they replace is closed.
+
+    A stored version stands for the listing that started it. Snapshots have to
+    come in time order, since the history no longer knows unchanged listings;
+    one that was merged before changes nothing. For late snapshots, rebuild the
+    history with :func:`information_history`.
+    """
+    columns = ["station_id", EXTRACTED_AT, *TRACKED]
+    listings = info.select(columns)
+    if history is not None:
+        listings = history.withColumnRenamed("valid_from", EXTRACTED_AT).select(columns).unionByName(listings)
+    return information_history(listings)
+
+
 def station_information_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Slowly changing history of station attributes, one row per version."""
     return information_history(ingest_station_information(spark, landing_dir))
@@ -106,17 +122,14 @@ def station_information_history(spark: SparkSession, landing_dir: str) -> DataFr
 def station_lifecycle(spark: SparkSession, landing_dir: str) -> DataFrame:
     """First and last listing of each station and whether it opened or closed in the span."""
     info = ingest_station_information(spark, landing_dir)
-    bounds = info.agg(F.min(EXTRACTED_AT).alias("_lo"), F.max(EXTRACTED_AT).alias("_hi"))
-    per_station = (info.groupBy("station_id")
-                   .agg(F.min(EXTRACTED_AT).alias("first_seen"), F.max(EXTRACTED_AT).alias("last_seen"),
-                        F.countDistinct(EXTRACTED_AT).alias("snapshots")))
-    lo = bounds.select("_lo")
-    hi = bounds.select("_hi")
-    return (per_station
-            .join(F.broadcast(lo), F.col("first_seen") == F.col("_lo"), "left")
-            .join(F.broadcast(hi), F.col("last_seen") == F.col("_hi"), "left")
-            .select("station_id", "first_seen", "last_seen", "snapshots",
-                    F.col("_lo").isNull().alias("is_new"), F.col("_hi").isNull().alias("is_removed")))
+    # one row per station is kept, so that the bounds don't parse the feed again
+    per_station = saved(info.groupBy("station_id")
+                        .agg(F.min(EXTRACTED_AT).alias("first_seen"), F.max(EXTRACTED_AT).alias("last_seen"),
+                             F.countDistinct(EXTRACTED_AT).alias("snapshots")), "station-lifecycle")
+    first, last = F.unix_micros("first_seen"), F.unix_micros("last_seen")
+    bounds = per_station.agg(F.min(first).alias("lo"), F.max(last).alias("hi")).first()
+    return per_station.select("*", (first > F.lit(bounds["lo"])).alias("is_new"),
+                              (last < F.lit(bounds["hi"])).alias("is_removed"))
 
 
 def station_moves(spark: SparkSession, landing_dir: str, min_metres: float = 50.0) -> DataFrame:
@@ -158,9 +171,9 @@ def station_renames(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 @F.pandas_udf(T.StringType())
 def nfkc_casefold(names):
-    """Unicode NFKC form, then case folding (vectorised over an Arrow batch)."""
-    import unicodedata
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).casefold())
+    """Unicode NFKC form, case folding, and NFKC again, as folding may take characters apart."""
+    from unicodedata import normalize
+    return names.map(lambda s: None if s is None else normalize("NFKC", normalize("NFKC", s).casefold()))
 
 
 def normalized_name(c: Column) -> Column:

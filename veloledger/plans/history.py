@@ -64,9 +64,11 @@ def write_status_history(history: DataFrame, path: str, dates: list, fmt: str =
     """Make ``history`` the whole content of the given New York dates in the stored history.
 
     Other dates stay, and reports read only the days they need
-    (:func:`veloledger.sinks.tables.read_dates`).
+    (:func:`veloledger.sinks.tables.read_dates`). Rows are brought together by
+    date first, large dates in several parts, so a date has few files.
     """
-    tables.replace_dates(history.withColumn("ny_date", local_date(EXTRACTED_AT)), path, "ny_date", dates, fmt)
+    dated = history.withColumn("ny_date", local_date(EXTRACTED_AT)).hint("rebalance", F.col("ny_date"))
+    tables.replace_dates(dated, path, "ny_date", dates, fmt)
 
 
 def latest_readings(history: DataFrame) -> DataFrame:

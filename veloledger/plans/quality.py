@@ -16,6 +16,7 @@ from veloledger.operators.parse import GBFS_FEEDS, message_reasons, parse_feed
 from veloledger.plans.bronze_sql import ny_date as _ny_date_sql
 from veloledger.plans.bronze_sql import with_ctes
 from veloledger.schemas import FEED_TABLES, WEATHER_INGESTED_KEYS
+from veloledger.session import saved
 from veloledger.sources.landing import read_all_landing, read_feed
 
 
@@ -87,6 +88,11 @@ def dedupe_landed_messages(spark: SparkSession, landing_dir: str) -> DataFrame:
                     F.col("_first.landing_batch").alias("first_batch"), "copies"))
 
 
+def message_table(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The deduplicated messages of all feeds, written as a table that later jobs read instead of the landing zone."""
+    return saved(dedupe_landed_messages(spark, landing_dir), "messages")
+
+
 def fetch_gaps(spark: SparkSession, landing_dir: str, max_gap_minutes: float = 15.0,
                poll_minutes: float = 10.0) -> DataFrame:
     """Holes in the 10-minute polling record of the status and weather feeds.

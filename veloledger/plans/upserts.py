@@ -21,13 +21,15 @@ from veloledger.functions.timefn import local_date
 from veloledger.operators.parse import feed_rows, parse_feed
 from veloledger.plans.bronze_sql import ny_date as _ny_date_sql
 from veloledger.plans.bronze_sql import with_ctes
-from veloledger.plans.directory import CURRENT_STATION_DIRECTORY_SQL, DIRECTORY_COLUMNS, _LISTING
-from veloledger.plans.history import LATEST_STATION_STATUS_SQL, VALUE_COLUMNS
-from veloledger.plans.ingest import (messages_of_ny_dates, quarantine_rows,
+from veloledger.plans.directory import (CURRENT_STATION_DIRECTORY_SQL, DIRECTORY_COLUMNS, _LISTING,
+                                        merge_information_history)
+from veloledger.plans.history import (LATEST_STATION_STATUS_SQL, VALUE_COLUMNS, station_status_history,
+                                      write_status_history)
+from veloledger.plans.ingest import (ingest_station_information, messages_of_ny_dates, quarantine_rows,
                                      system_regions_for_date, station_information_for_date)
 from veloledger.schemas import EXTRACTED_AT, STATUS_COLUMNS
 from veloledger.sinks import tables
-from veloledger.session import work_folder
+from veloledger.session import saved, work_folder
 from veloledger.sources.landing import read_feed
 
 
@@ -161,6 +163,34 @@ def upsert_station_directory(spark: SparkSession, landing_dir: str) -> DataFrame
     return read_directory(spark, state_dir)
 
 
+# --- history tables ------------------------------------------------------------
+
+def apply_information_history(table_path: str, info: DataFrame, fmt: str = "parquet") -> None:
+    """Merge new station information snapshots into the stored history (see ``merge_information_history``)."""
+    stored = read_current(info.sparkSession, table_path, fmt)
+    write_next(merge_information_history(stored, info), table_path, fmt)
+
+
+def station_information_history_table(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The station attribute history as a table: all snapshots but those of the last
+    New York date in one load, then that date's merged in, as a daily load does."""
+    path = work_folder(spark, "station-history")
+    info = saved(ingest_station_information(spark, landing_dir), "station-listings")
+    last = info.agg(F.max(local_date(EXTRACTED_AT))).first()[0]
+    apply_information_history(path, info.where(local_date(EXTRACTED_AT) < F.lit(last)))
+    apply_information_history(path, info.where(local_date(EXTRACTED_AT) == F.lit(last)))
+    return read_current(spark, path)
+
+
+def station_status_history_table(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The status history written by New York date and read back; reports then read only the dates they need."""
+    path = work_folder(spark, "status-history")
+    write_status_history(station_status_history(spark, landing_dir), path,
+                         _ny_dates(spark, landing_dir, ["station_status"]))
+    stored = tables.read_dates(spark, path, "ny_date")
+    return (station_status_history(spark, landing_dir) if stored is None else stored).select(*STATUS_COLUMNS)
+
+
 # --- date-range reprocessing -------------------------------------------------
 
 def reprocess_status_dates(spark: SparkSession, landing_dir: str, bronze_path: str, quarantine_path: str,
