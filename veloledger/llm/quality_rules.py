@@ -194,8 +194,9 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, most: int = SAMPLE_
 def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the statistics, base_failed and kept (false if base_failed or caught by a learned rule)."""
     rules = learn_rules(labelled_sample(documents, labels))
-    return (text_statistics(documents).withColumn("base_failed", base_failed())
-            .withColumn("kept", ~F.col("base_failed") & verdict(rules)))
+    judged = text_statistics(documents).withColumn("base_failed", base_failed())
+    # A filter on a generated column stays above it; pushed down, it would work out the statistics many times.
+    return judged.withColumn("kept", F.explode(F.array(~F.col("base_failed") & verdict(rules))))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
