@@ -1,16 +1,19 @@
-"""Score texts with a word-pair model whose pair counts fit into a small filter.
-
-Counts of neighbouring words come from all training texts. A Bloom filter of a
-fixed size keeps them by logarithm: a pair seen n times is entered once for
-each power of two up to n, and how often it was seen is found by asking for one
-power after the other until one is missing. The filter goes to all workers.
-Where a pair has no count, and to smooth the others, the words' own exact
-counts decide; these are never gathered in one place.
+"""Score texts with a model of word pairs that knows every pair of its training texts.
+
+Each block of texts sends its distinct pairs of neighbouring words, with their
+counts, to the parts that their hashes belong to. A part adds up its pairs and
+answers each block with the sums, except for pairs that come once in its own
+texts and nowhere else. So counts are exact, and no table of pairs has to fit into one
+place, however large the corpus is. Words are counted in the same blocks, and
+smooth the pairs.
+
+The module also has a small filter for sets of keys, which other operators use
+to leave out rows before a join.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +26,10 @@ from veloledger.session import saved
 #: The filter is cut into segments that are filled independently: 16 MiB in all.
 SEGMENTS, SEGMENT_BITS = 4096, 1 << 15
 PROBES = 4
-#: Entries that keep wrong answers rare; beyond them, pairs need a higher count to be entered.
-ENTRIES = SEGMENTS * SEGMENT_BITS // 8
 #: Texts whose words are looked up together.
 BLOCK_TEXTS = 8000
+#: Bytes of text for each part that adds up pairs, about.
+PART_BYTES = 1 << 22
 
 END = np.uint64(0x27D4EB2F165667C5)
 
@@ -42,38 +45,95 @@ def _with_ends(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """Hashes of each token with the one before it; a text's first word follows an END."""
-    return mix(np.concatenate([[END], tokens[:-1]]).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) + tokens)
+    """56-bit hashes of each token with the one before it; a text's first word follows an END."""
+    return mix(np.concatenate([[END], tokens[:-1]]).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+               + tokens) >> np.uint64(8)
 
 
-def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct tokens of each block of texts, with their counts in its training texts."""
+def _block_counts(batches: Iterator[pa.RecordBatch], keys: Callable) -> Iterator[tuple]:
+    """Each block of texts with the distinct ``keys`` of its tokens and their counts.
+
+    Counts are of the block's training texts; last comes which keys its held-out texts have.
+    """
     for batch in batches:
         texts, block = utf8(batch.column("text")), batch.column("block").to_numpy()
-        trained = ~batch.column("held_out").to_numpy(zero_copy_only=False)
+        # One sum holds both counts.
+        weights = np.where(batch.column("held_out").to_numpy(zero_copy_only=False), 2.0 ** 32, 1.0)
         for at in np.flatnonzero(np.diff(block, prepend=-1)).tolist():
             until = at + int((block[at:] == block[at]).sum())
             parts = []
             for i, j in blocks(texts[at:until]):
                 tokens, starts = _with_ends(*hashed_words(texts[at + i:at + j]))
-                weight = np.repeat(trained[at + i:at + j], np.diff(starts))
-                found, where = np.unique(tokens, return_inverse=True)
-                parts.append((found, np.bincount(where, weight, len(found))))
-            found, where = np.unique(np.concatenate([p[0] for p in parts]), return_inverse=True)
-            n = np.bincount(where, np.concatenate([p[1] for p in parts])).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block[at])), pa.array(found.view(np.int64)),
-                                              pa.array(n)], ["block", "token", "n"])
+                found, where = np.unique(keys(tokens), return_inverse=True)
+                n = np.bincount(where, np.repeat(weights[at + i:at + j], np.diff(starts)), len(found))
+                parts.append((found, n.astype(np.int64)))
+            found, n = (np.concatenate(x) for x in zip(*parts))
+            order = np.argsort(found)
+            found, n = found[order], n[order]
+            first = np.flatnonzero(np.diff(found, prepend=~found[:1]))
+            n = np.add.reduceat(n, first)
+            yield block[at], found[first], n & (2**32 - 1), n >> 32 > 0
 
 
-def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, found = utf8(batch.column("text")), []
-        for i, j in blocks(texts):
-            found.append(_pairs(_with_ends(*hashed_words(texts[i:j]))[0]))
-        if found:
-            pairs, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.view(np.int64)), pa.array(n.astype(np.int32))],
-                                             ["pair", "n"])
+def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Distinct tokens of each block of texts, with their counts in its training texts."""
+    for block, found, n, _ in _block_counts(batches, lambda tokens: tokens):
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block)), pa.array(found.view(np.int64)),
+                                          pa.array(n)], ["block", "token", "n"])
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit integers with all their first bytes first, then all second ones: sorted or small ones compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The integers of all rows that :func:`_packed` made."""
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(row, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+                                                for row in column.to_pylist())])
+
+
+def _dealt_pairs(parts: int):
+    """Distinct pairs of each block of texts, a row for each part.
+
+    ``counts`` are twice those in training texts, and one more if held-out texts have the pair.
+    """
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, pairs, n, asked in _block_counts(batches, _pairs):
+            part, first = np.unique((pairs >> np.uint64(24)) * np.uint64(parts) >> np.uint64(32), return_index=True)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(part.astype(np.int64)), pa.array(np.full(len(part), block)),
+                *(pa.array([_packed(x) for x in np.split(column, first[1:])], pa.binary()) for column in (pairs, 2 * n + asked))],
+                ["part", "block", "pairs", "counts"])
+    return deal
+
+
+def _added_up(rows: pa.Table) -> pa.Table:
+    """Sums of one part's pairs, for each block that has them.
+
+    Left out are pairs whose sum the block knows: 1 if only training texts have them, 0 if only held-out ones.
+    ``again`` is how many of the block's words come, with their pair, elsewhere in the training texts too.
+    """
+    pairs, own = _unpacked(rows.column("pairs"), np.uint64), _unpacked(rows.column("counts"), np.int64)
+    own, asked = own >> 1, own & 1
+    found, where = np.unique(pairs, return_inverse=True)
+    total = np.zeros(len(found), np.int64)
+    np.add.at(total, where, own)
+    total = total[where]
+    ends = np.cumsum([len(p) // 8 for p in rows.column("pairs").to_pylist()])
+    answers = [(_packed(pairs[a:b][shared]), _packed(total[a:b][shared]), int(own[a:b][total[a:b] > 1].sum()))
+               for a, b in zip([0, *ends[:-1]], ends) for shared in [total[a:b] + asked[a:b] > 1]]
+    return pa.table([rows.column("block"), *(pa.array(x, kind) for x, kind in zip(
+        zip(*answers), (pa.binary(), pa.binary(), pa.int64())))], ["block", "pairs", "counts", "again"])
+
+
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """Counts of the word pairs of ``texts`` (text, held_out, block) for each block; see :func:`_added_up`."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = texts.select("text", "held_out", "block").mapInArrow(
+        _dealt_pairs(size // PART_BYTES + 1), "part long, block long, pairs binary, counts binary")
+    return saved(dealt.groupBy("part").applyInArrow(
+        _added_up, "block long, pairs binary, counts binary, again long"), "pair-counts")
 
 
 def _bits(pairs: np.ndarray, level: int) -> Iterator[np.ndarray]:
@@ -107,26 +167,6 @@ def key_filter(counts: DataFrame) -> bytes:
     return full.tobytes()
 
 
-def pair_filter(training: DataFrame) -> tuple[bytes, int]:
-    """The filter for all pairs of neighbouring words in ``training`` (text) seen twice or more.
-
-    Also returns how many words the filter would know, with their pair, if each
-    were left out of the counts in turn: what to expect of other texts.
-    """
-    counts = saved(training.select("text").mapInArrow(_pair_counts, "pair long, n int")
-                   .groupBy("pair").agg(F.sum("n").alias("n")).where("n > 1"), "pair-counts")
-    level = F.floor(F.log2("n")).cast("int")
-    levels = (counts.groupBy(level.alias("level"))
-              .agg(F.sum(level).alias("entries"), F.sum("n").alias("words"),
-                   F.sum(F.when(F.col("n") == F.pow(F.lit(2), level), F.col("n")).otherwise(0)).alias("least"))
-              .collect())
-    floor = 1
-    while sum(r["entries"] for r in levels if r["level"] >= floor) > ENTRIES:
-        floor += 1
-    known = sum(r["words"] - (r["least"] if r["level"] == floor else 0) for r in levels if r["level"] >= floor)
-    return key_filter(counts.where(F.col("n") >= 1 << floor)), known
-
-
 def seen(full: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """How often each pair was seen, rounded down to a power of two; 0 if unknown."""
     n = np.zeros(len(pairs))
@@ -141,22 +181,30 @@ def seen(full: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     return n
 
 
-def _score(filter_bytes, known: float, total: int, distinct: int):
-    """Scores of a block's texts from the counts of its tokens."""
+def _score(known: float, total: int, distinct: int):
+    """Scores of a block's texts from the counts of its tokens and pairs."""
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        token = counts.column("token").to_numpy().view(np.uint64)
+        single, shared = (counts.select(c).drop_null() for c in (["token", "count"], ["pairs", "counts"]))
+        token = single.column("token").to_numpy().view(np.uint64)
         order = np.argsort(token)
-        token, count = token[order], counts.column("count").to_numpy()[order].astype(float)
-        full = np.frombuffer(filter_bytes.value, np.uint8)
+        token, count = token[order], single.column("count").to_numpy()[order].astype(float)
         column = texts.column("text").combine_chunks()
         words, parts = utf8(column), []
+        trained = ~texts.column("held_out").to_numpy()
+        pair = _unpacked(shared.column("pairs"), np.uint64)
+        order = np.argsort(pair)
+        # The last one is found for pairs over all others, and equals none.
+        pair = np.append(pair[order], np.uint64(2**64 - 1))
+        times = np.append(_unpacked(shared.column("counts"), np.int64)[order], 0)
         for i, j in blocks(words):
             tokens, starts = _with_ends(*hashed_words(words[i:j]))
             own = count[np.searchsorted(token, tokens)]
             before = np.concatenate([[0.0], own[:-1]])
             before[starts[:-1]] = count[np.searchsorted(token, END)]
             base = (own + 1) / (total + distinct + 1)
-            pairs = np.minimum(seen(full, _pairs(tokens)), np.minimum(own, before))
+            asked = _pairs(tokens)
+            at = np.searchsorted(pair, asked)
+            pairs = np.where(pair[at] == asked, times[at], np.repeat(trained[i:j], np.diff(starts)))
             smooth = np.where(before > 0, known * pairs / np.maximum(before, 1) + (1 - known) * base, base)
             parts.append([np.diff(starts), *(np.add.reduceat(x, starts[:-1]) for x in
                                              ((own > 0).astype(np.int64), np.log10(base), np.log10(smooth)))])
@@ -175,10 +223,9 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     (tokens seen in training), train_tokens, base_score (log10 of add-one
     smoothed word probabilities) and score (log10 probability of the model).
     """
-    spark = documents.sparkSession
     texts = saved(documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
                   .withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK_TEXTS)), "blocked-texts")
-    full, known = pair_filter(texts.where("not held_out"))
+    pairs = pair_counts(texts)
     tokens = texts.select("text", "held_out", "block").mapInArrow(_token_counts, "block long, token long, n long")
     # A token has a row for each block at most, so the most common one is no burden either.
     same = F.sum("n").over(Window.partitionBy("token"))
@@ -187,8 +234,11 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
                    "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)),
                                  F.count(F.when(F.col("first") & (F.col("count") > 0), 1))).first()
-    scored = texts.groupBy("block").cogroup(counts.select("block", "token", "count").groupBy("block")).applyInArrow(
-        _score(spark.sparkContext.broadcast(full), known / max(total, 1), total, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, "
+    # What to expect of other texts: the share of words known with their pair, if each were left out in turn.
+    known = (pairs.agg(F.sum("again")).first()[0] or 0) / (total + 1)
+    answers = counts.select("block", "token", "count").unionByName(pairs.drop("again"), allowMissingColumns=True)
+    scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+        _score(known, total, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, "
                                         "base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))
 
