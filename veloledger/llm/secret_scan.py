@@ -72,6 +72,17 @@ def random_windows(string: str, least: float, window: int = WINDOW) -> Iterator[
         yield start, end
 
 
+def _left(start: int, end: int, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
+    """What the known spans leave of the span from ``start`` to ``end``."""
+    for _, low, high in sorted(known, key=lambda s: s[1]):
+        if low < end and start < high:
+            if start < low:
+                yield start, low
+            start = high
+    if start < end:
+        yield start, end
+
+
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets, by start and then by kind; code points, end exclusive."""
     if not text:
@@ -86,15 +97,17 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
             found += [(kind, *m.span()) for m in pattern.finditer(text, begin, stop) if len(m[0]) >= least]
     known = list(found)
     for begin, stop in runs:
-        run = text[begin:stop]
-        if any(start <= begin and stop <= end for _, start, end in known) or any(p.fullmatch(run) for p in ALLOWED):
+        if any(p.fullmatch(text, begin, stop) for p in ALLOWED):
             continue
-        least = next(bits for chars, bits in CLASSES if chars.fullmatch(run))
-        for start, end in random_windows(run, least) if least < math.inf else ():
-            span = begin + start, begin + end
-            if any(c.isdigit() for c in text[slice(*span)]) and not any(
-                    start < span[1] and span[0] < end for _, start, end in known):
-                found.append(("random", *span))
+        # What known spans leave of a run is judged as if it stood alone.
+        for first, last in _left(begin, stop, known):
+            run = text[first:last]
+            if any(p.fullmatch(run) for p in ALLOWED):
+                continue
+            least = next(bits for chars, bits in CLASSES if chars.fullmatch(run))
+            found += [("random", first + start, first + end)
+                      for start, end in (random_windows(run, least) if least < math.inf else ())
+                      if any(c.isdigit() for c in run[start:end])]
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
