@@ -28,8 +28,8 @@ WINDOW = 5
 SAMPLE_ROWS = 6_000
 #: Share of low-quality documents among those that a rule catches, at least.
 PRECISION = 0.99
-#: Low-quality documents that a rule has to catch among those held back, at least.
-SUPPORT = 12
+#: What that share is at least with 95 % confidence, given all labelled documents that the rule catches.
+SURE_PRECISION = 0.8
 THRESHOLDS = 32
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper")
@@ -114,6 +114,12 @@ def _caught(rows: list[dict], rule: Rule) -> tuple[int, int]:
     return sum(hit), len(hit) - sum(hit)
 
 
+def _sure_share(p: int, n: int, z: float = 1.645) -> float:
+    """Lower bound (Wilson's) of the share that ``p`` of ``p + n`` rows stand for."""
+    total = p + n
+    return (p + z * z / 2 - z * math.sqrt(p * n / total + z * z / 4)) / (total + z * z) if total else 0.0
+
+
 def _best_condition(rows: list[dict], cuts: dict[str, list[float]]) -> tuple[float, Condition | None]:
     """The threshold that gains most information about low-quality rows."""
     low = sum(r["low"] for r in rows)
@@ -158,7 +164,8 @@ def learn_rules(rows: list[dict], precision: float = PRECISION, most: int = 12)
             return (p - n) / (p + n) if p + n else -1.0
         rule = max((rule[:k] for k in range(len(rule), 0, -1)), key=worth, default=())
         p, n = _caught(prune, rule) if rule else (0, 0)
-        if p < SUPPORT or p < precision * (p + n):
+        # Few examples are enough for a rule without errors, if some of them are held back.
+        if not p or p < precision * (p + n) or _sure_share(*_caught(grow + prune, rule)) < SURE_PRECISION:
             break
         rules.append(rule)
         grow, prune = ([r for r in part if not all(c.holds(r) for c in rule)] for part in (grow, prune))
