@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veloledger.llm.ngram_scores import key_filter, seen
@@ -26,6 +26,8 @@ SPAN, GRAM = 200, 32
 _WIDTH = SPAN - GRAM + 1
 #: Runs whose windows are compared at once; runs of one anchor stay together.
 BATCH_RUNS = 20_000
+#: Different runs of an anchor beyond which its windows are compared one by one, by all tasks.
+CROWDED_RUNS = 20_000
 
 
 def _anchors(grams: np.ndarray) -> np.ndarray:
@@ -150,6 +152,35 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield compared(pa.Table.from_batches(held))
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each window of each run: its hash and its place in the run."""
+    for batch in batches:
+        for at in range(0, len(batch), 1000):
+            part = batch.slice(at, 1000)
+            contents = part.column("bytes").to_pylist()
+            sums = running_hash(np.frombuffer(b"".join(contents), np.uint8))
+            windows = np.array([len(c) - SPAN + 1 for c in contents])
+            owner = np.repeat(np.arange(len(contents)), windows)
+            place = np.arange(len(owner)) - np.repeat(np.cumsum(windows) - windows, windows)
+            start = np.cumsum([0] + [len(c) for c in contents[:-1]])[owner] + place
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c).take(pa.array(owner)) for c in ("anchor", "mark", "n")),
+                 pa.array(span_hash(sums, start, start + SPAN).view(np.int64)), pa.array(place)],
+                ["anchor", "mark", "n", "window", "at"])
+
+
+def _compare_crowded(contents: DataFrame) -> DataFrame:
+    """What :func:`_compare` gives, for anchors with any number of runs: windows meet by their own hashes."""
+    windows = contents.mapInArrow(_windows, "anchor long, mark long, n long, window long, at long")
+    repeated = windows.groupBy("window").agg(F.sum("n").alias("_times")).where("_times > 1").select("window")
+    in_run = Window.partitionBy("anchor", "mark").orderBy("at")
+    return (windows.where("n = 1").join(repeated, "window")
+            .withColumn("_range", F.col("at") - F.row_number().over(in_run))
+            .groupBy("anchor", "mark", "_range").agg(F.min("at").cast("int").alias("low"),
+                                                     (F.max("at") + 1).cast("int").alias("high"))
+            .groupBy("anchor", "mark").agg(F.collect_list(F.struct("low", "high")).alias("ranges")))
+
+
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -195,15 +226,20 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     # All windows of a run found twice are repeated. Those of a single run are compared
     # with the other runs of its anchor, for which one copy of each is read again.
     mixed = contents.groupBy("anchor").agg(F.count("*").alias("_all"), F.min("n").alias("_least")).where(
-        "_all > 1 and _least = 1").select("anchor")
-    chosen = saved(contents.join(mixed, "anchor").select("anchor", "mark", "place", "n"), "compared-runs")
+        "_all > 1 and _least = 1").select("anchor", (F.col("_all") > CROWDED_RUNS).alias("crowded"))
+    chosen = saved(contents.join(mixed, "anchor").select("anchor", "mark", "place", "n", "crowded"),
+                   "compared-runs")
     known = share(key_filter(chosen.select(F.col("place").alias("pair"), F.lit(2).alias("n"))))
     pieces = source.mapInArrow(_repeated_runs(known, True), "anchor long, mark long, place long, bytes binary")
     # Rows that are the same in all columns have the same places.
-    single = (pieces.join(chosen, ["anchor", "mark", "place"]).groupBy("anchor", "mark")
-              .agg(F.first("bytes").alias("bytes"), F.first("n").alias("n"))
-              .repartition("anchor").sortWithinPartitions("anchor")
+    def copies(of: DataFrame) -> DataFrame:
+        return (pieces.join(of, ["anchor", "mark", "place"]).groupBy("anchor", "mark")
+                .agg(F.first("bytes").alias("bytes"), F.first("n").alias("n")))
+
+    single = (copies(chosen.where("not crowded")).repartition("anchor").sortWithinPartitions("anchor")
               .mapInArrow(_compare, "anchor long, mark long, ranges array<struct<low:int,high:int>>"))
+    if not chosen.where("crowded").isEmpty():
+        single = single.unionByName(_compare_crowded(copies(chosen.where("crowded"))))
     whole = contents.where("n > 1").select("anchor", "mark", F.array(F.struct(
         F.lit(0).alias("low"), F.col("windows").cast("int").alias("high"))).alias("ranges"))
     ranges = whole.unionByName(single)
