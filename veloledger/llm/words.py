@@ -81,12 +81,15 @@ def utf8(texts) -> list[bytes]:
     return [b"" if t is None else t for t in texts.cast("binary").to_pylist()]
 
 
-def hashed_words(texts: list[bytes], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of ``texts`` in order, and how many words each text has."""
+def hashed_words(texts: list[bytes], lower: bool = True, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of ``texts`` in order, and how many words each text has.
+
+    ``apart`` tells of each byte whether it parts words; the space must be one of them.
+    """
     data = b" ".join(texts)
     data = np.frombuffer(data.translate(_LOWER) if lower else data, np.uint8)
     inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~apart[data]
     edge = np.diff(inside)
     start, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
     first = np.zeros(len(texts) + 1, np.int64)
