@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veloledger.llm.groups import components, in_blocks, stars
-from veloledger.llm.ngram_scores import key_filter, seen
-from veloledger.llm.words import blocks, hashed_words, mix, utf8
+from veloledger.llm.key_filter import holds, key_filter
+from veloledger.llm.words import hashed_words, mix, text_blocks
 from veloledger.session import saved
 
 #: Two sets with a similarity of 0.8 share none of the bands once in 200,000 times.
 BANDS, BAND_VALUES = 40, 6
-#: Shingles that one comparison of two blocks holds, about.
-BLOCK_SHINGLES = 1_500_000
+#: Shingles that one comparison of two blocks holds, about, and most texts of it.
+BLOCK_SHINGLES, BLOCK_TEXTS = 1_000_000, 1500
 
 _random = np.random.default_rng(5)
 _FACTORS = _random.integers(1, 2**63, BANDS * BAND_VALUES // 2, dtype=np.uint64) | np.uint64(1)
@@ -69,9 +69,8 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
 def _signatures(words: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = utf8(batch.column("text"))
-            for i, j in blocks(texts):
-                sets = shingle_sets(texts[i:j], words)
+            for i, j, texts in text_blocks(batch.column("text")):
+                sets = shingle_sets(texts, words)
                 full = [s for s in sets if len(s)]
                 keys = np.zeros((len(sets), BANDS), np.uint64)
                 if full:
@@ -90,7 +89,7 @@ def _held_back(filter_bytes):
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full = np.frombuffer(filter_bytes.value, np.uint8)
         for batch in batches:
-            known = seen(full, batch.column("pair").to_numpy().view(np.uint64)) > 0
+            known = holds(full, batch.column("key").to_numpy().view(np.uint64))
             yield batch.select(["id", "text"]).filter(pa.array(known))
     return hold
 
@@ -98,11 +97,10 @@ def _held_back(filter_bytes):
 def _sets(words: int):
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = utf8(batch.column("text"))
-            for i, j in blocks(texts):
+            for i, j, texts in text_blocks(batch.column("text")):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").slice(i, j - i), batch.column("cluster").slice(i, j - i),
-                     pa.array([s.tobytes() for s in shingle_sets(texts[i:j], words)], pa.binary())],
+                     pa.array([s.tobytes() for s in shingle_sets(texts, words)], pa.binary())],
                     ["id", "cluster", "shingles"])
     return expand
 
@@ -116,15 +114,17 @@ def similar(sets: list[np.ndarray], share: float) -> np.ndarray:
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
     common = np.zeros((len(sets), len(sets)), np.float32)
-    step = max(256, 8_000_000 // len(sets))
+    step = max(256, 4_000_000 // len(sets))
     for low in range(0, int(shared.sum()), step):
         i, j = np.searchsorted(column, (low, low + step))
         part = np.zeros((len(sets), step), np.float32)
         part[owner[i:j], column[i:j] - low] = 1
         common += part @ part.T
     size = np.array([len(s) for s in sets], float)
-    common = common.astype(float)
-    linked = 100 * common >= round(100 * share) * (size[:, None] + size - common)
+    linked = np.empty(common.shape, bool)
+    for i in range(0, len(sets), 256):
+        some = common[i:i + 256].astype(float)
+        linked[i:i + 256] = 100 * some >= round(100 * share) * (size[i:i + 256, None] + size - some)
     np.fill_diagonal(linked, False)
     return linked
 
@@ -154,13 +154,13 @@ def near_groups(texts: DataFrame, words: int = 2, share: float = 0.8) -> DataFra
     pivots = banded.groupBy("band").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     clusters = components(banded.join(pivots, "band").select(F.col("pivot").alias("a"), F.col("id").alias("b")))
     candidates = clusters.select("id", F.col("component").alias("cluster"))
-    # Most texts are no candidates; a filter of fixed size holds them back before the join moves any.
+    # Most texts are no candidates; a filter holds them back before the join moves any.
     known = spark.sparkContext.broadcast(key_filter(
-        candidates.select(F.xxhash64("id").alias("pair"), F.lit(2).alias("n"))))
-    likely = texts.withColumn("pair", F.xxhash64("id")).mapInArrow(_held_back(known), "id long, text string")
+        candidates.select(F.xxhash64("id"))))
+    likely = texts.withColumn("key", F.xxhash64("id")).mapInArrow(_held_back(known), "id long, text string")
     # A repeated id may stand for several texts; each of them is compared.
     sets = (likely.join(candidates, "id").mapInArrow(_sets(words), "id long, cluster long, shingles binary"))
-    dealt = in_blocks(saved(sets, "shingle-sets"), "cluster", "id", F.length("shingles") / 8 + 500, BLOCK_SHINGLES)
+    dealt = in_blocks(saved(sets, "shingle-sets"), "cluster", "id", F.length("shingles") / 8 + BLOCK_SHINGLES / BLOCK_TEXTS, BLOCK_SHINGLES)
     links = (dealt.select("id", "shingles", "cluster", "first", "second").groupBy("cluster", "first", "second")
              .applyInArrow(_compare(share), "a long, b long"))
     linked = components(links)

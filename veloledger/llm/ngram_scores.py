@@ -1,36 +1,32 @@
-"""Score texts with a model of word pairs that knows every pair of its training texts.
-
-Each block of texts sends its distinct pairs of neighbouring words, with their
-counts, to the parts that their hashes belong to. A part adds up its pairs and
-answers each block with the sums, except for pairs that come once in its own
-texts and nowhere else. So counts are exact, and no table of pairs has to fit into one
-place, however large the corpus is. Words are counted in the same blocks, and
-smooth the pairs.
-
-The module also has a small filter for sets of keys, which other operators use
-to leave out rows before a join.
+"""Score texts with a model of word pairs whose counts are kept in log-frequency Bloom filters.
+
+A pair of neighbouring words is entered into a filter once for each level that
+its count reaches, and probing level after level gives the count back, rounded
+down. The filter of a large corpus doesn't fit into one place, so it is cut into
+segments by the pairs' hashes. Each block of texts sends its distinct pairs to
+the segments that own them and gets the levels back in the same order.
+Single words are counted in the same way, but exactly; they smooth the pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from veloledger.llm.words import blocks, hashed_words, mix, utf8
+from veloledger.llm.key_filter import LEVELS, CountFilter
+from veloledger.llm.words import hashed_words, mix, text_blocks
 from veloledger.session import saved
 
-#: The filter is cut into segments that are filled independently: 16 MiB in all.
-SEGMENTS, SEGMENT_BITS = 4096, 1 << 15
-PROBES = 4
-#: Texts whose words are looked up together.
-BLOCK_TEXTS = 8000
-#: Bytes of text for each part that adds up pairs, about.
-PART_BYTES = 1 << 22
+#: Bytes of the texts whose words are looked up together, about, and most texts of them.
+BLOCK_BYTES, BLOCK_TEXTS = 1 << 22, 8000
+#: Bytes of text for each segment of the model, about.
+SEGMENT_BYTES = 1 << 24
 
+WORDS, PAIRS = 0, 1
 END = np.uint64(0x27D4EB2F165667C5)
 
 
@@ -45,170 +41,151 @@ def _with_ends(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _pairs(tokens: np.ndarray) -> np.ndarray:
-    """56-bit hashes of each token with the one before it; a text's first word follows an END."""
-    return mix(np.concatenate([[END], tokens[:-1]]).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-               + tokens) >> np.uint64(8)
-
-
-def _block_counts(batches: Iterator[pa.RecordBatch], keys: Callable) -> Iterator[tuple]:
-    """Each block of texts with the distinct ``keys`` of its tokens and their counts.
-
-    Counts are of the block's training texts; last comes which keys its held-out texts have.
-    """
-    for batch in batches:
-        texts, block = utf8(batch.column("text")), batch.column("block").to_numpy()
-        # One sum holds both counts.
-        weights = np.where(batch.column("held_out").to_numpy(zero_copy_only=False), 2.0 ** 32, 1.0)
-        for at in np.flatnonzero(np.diff(block, prepend=-1)).tolist():
-            until = at + int((block[at:] == block[at]).sum())
-            parts = []
-            for i, j in blocks(texts[at:until]):
-                tokens, starts = _with_ends(*hashed_words(texts[at + i:at + j]))
-                found, where = np.unique(keys(tokens), return_inverse=True)
-                n = np.bincount(where, np.repeat(weights[at + i:at + j], np.diff(starts)), len(found))
-                parts.append((found, n.astype(np.int64)))
-            found, n = (np.concatenate(x) for x in zip(*parts))
-            order = np.argsort(found)
-            found, n = found[order], n[order]
-            first = np.flatnonzero(np.diff(found, prepend=~found[:1]))
-            n = np.add.reduceat(n, first)
-            yield block[at], found[first], n & (2**32 - 1), n >> 32 > 0
-
-
-def _token_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct tokens of each block of texts, with their counts in its training texts."""
-    for block, found, n, _ in _block_counts(batches, lambda tokens: tokens):
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block)), pa.array(found.view(np.int64)),
-                                          pa.array(n)], ["block", "token", "n"])
+    """Hashes of each token with the one before it; a text's first word follows an END."""
+    return mix(np.concatenate([[END], tokens[:-1]]).astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F) + tokens)
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """64-bit integers with all their first bytes first, then all second ones: sorted or small ones compress well."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Integers with all their first bytes first, then all second ones: sorted or small ones compress well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
 
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """The integers of all rows that :func:`_packed` made."""
-    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(row, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
-                                                for row in column.to_pylist())])
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
-def _dealt_pairs(parts: int):
-    """Distinct pairs of each block of texts, a row for each part.
-
-    ``counts`` are twice those in training texts, and one more if held-out texts have the pair.
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the blocks of texts: by the row number of their first text."""
+    size = n = block = 0
+    for batch in batches:
+        numbers = []
+        for row, length in zip(batch.column("row").to_pylist(), batch.column("size").to_pylist()):
+            if not n or n == BLOCK_TEXTS or size + length > BLOCK_BYTES:
+                block, size, n = row, 0, 0
+            size, n = size + length, n + 1
+            numbers.append(block)
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("row", "doc_id", "text", "held_out")),
+                                          pa.array(numbers, pa.int64())], ["row", "doc_id", "text", "held_out", "block"])
+
+
+class _Block:
+    """Distinct words and pairs of a block of texts, sorted, with their counts in its training texts."""
+
+    def __init__(self):
+        self.parts: dict[int, list] = {WORDS: [], PAIRS: []}
+
+    def add(self, texts: list[bytes], held_out: np.ndarray) -> None:
+        tokens, starts = _with_ends(*hashed_words(texts))
+        trained = np.repeat(~held_out, np.diff(starts))
+        for kind, keys in ((WORDS, tokens), (PAIRS, _pairs(tokens))):
+            found, where = np.unique(keys, return_inverse=True)
+            self.parts[kind].append((found, np.bincount(where[trained], minlength=len(found)).astype(np.uint32)))
+
+    def counts(self, kind: int) -> tuple[np.ndarray, np.ndarray]:
+        keys, n = (np.concatenate(x) for x in zip(*self.parts[kind]))
+        order = np.argsort(keys)
+        keys, n = keys[order], n[order]
+        first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+        return keys[first], np.add.reduceat(n, first, dtype=np.uint32)
+
+
+def _questions(segments: int):
+    """The distinct words and pairs of each block, a row for each segment that owns some of them.
+
+    A file that is read by several tasks may cut a block into pieces, each of which asks for
+    itself; ``piece`` is the row number of its first text.
     """
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, pairs, n, asked in _block_counts(batches, _pairs):
-            part, first = np.unique((pairs >> np.uint64(24)) * np.uint64(parts) >> np.uint64(32), return_index=True)
+    def send(number: int, piece: int, block: _Block) -> Iterator[pa.RecordBatch]:
+        for kind in (WORDS, PAIRS):
+            keys, n = block.counts(kind)
+            owner, inside = _segment(keys, segments)
+            owner, first = np.unique(owner, return_index=True)
+            # Inside a segment 32 bits tell pairs apart well enough for a filter; words need all.
+            keys = keys if kind == WORDS else inside
             yield pa.RecordBatch.from_arrays([
-                pa.array(part.astype(np.int64)), pa.array(np.full(len(part), block)),
-                *(pa.array([_packed(x) for x in np.split(column, first[1:])], pa.binary()) for column in (pairs, 2 * n + asked))],
-                ["part", "block", "pairs", "counts"])
-    return deal
-
-
-def _added_up(rows: pa.Table) -> pa.Table:
-    """Sums of one part's pairs, for each block that has them.
-
-    Left out are pairs whose sum the block knows: 1 if only training texts have them, 0 if only held-out ones.
-    ``again`` is how many of the block's words come, with their pair, elsewhere in the training texts too.
+                pa.array(np.full(len(owner), kind)), pa.array(owner.astype(np.int64)),
+                *(pa.array(np.full(len(owner), x), pa.int64()) for x in (number, piece)),
+                *(pa.array([_packed(x) for x in np.split(column, first[1:])], pa.binary()) for column in (keys, n))],
+                ["kind", "segment", "block", "piece", "keys", "counts"])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, number, piece = _Block(), None, 0
+        for batch in batches:
+            numbers, held_out = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("block", "held_out"))
+            edges = np.flatnonzero(np.diff(numbers, prepend=-1)).tolist()
+            for at, until in zip(edges, [*edges[1:], len(numbers)]):
+                if numbers[at] != number:
+                    if number is not None:
+                        yield from send(number, piece, block)
+                    block, number, piece = _Block(), numbers[at], batch.column("row")[at].as_py()
+                for i, j, texts in text_blocks(batch.column("text").slice(at, until - at)):
+                    block.add(texts, held_out[at + i:at + j])
+        if number is not None:
+            yield from send(number, piece, block)
+    return ask
+
+
+def _segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """The segments of 64-bit keys and 32 bits for their places inside; both grow with the keys."""
+    high, low, n = keys >> np.uint64(32), keys & np.uint64(2**32 - 1), np.uint64(segments)
+    return (high * n + (low * n >> np.uint64(32))) >> np.uint64(32), (keys * n >> np.uint64(32)).astype(np.uint32)
+
+
+def _answers(rows: pa.Table) -> pa.Table:
+    """One segment's answers to all blocks: exact counts of words, or levels of pairs.
+
+    The first row also has the segment's share of the sums over all training texts: tokens,
+    distinct ones, and tokens whose word or pair comes more than once.
     """
-    pairs, own = _unpacked(rows.column("pairs"), np.uint64), _unpacked(rows.column("counts"), np.int64)
-    own, asked = own >> 1, own & 1
-    found, where = np.unique(pairs, return_inverse=True)
-    total = np.zeros(len(found), np.int64)
-    np.add.at(total, where, own)
-    total = total[where]
-    ends = np.cumsum([len(p) // 8 for p in rows.column("pairs").to_pylist()])
-    answers = [(_packed(pairs[a:b][shared]), _packed(total[a:b][shared]), int(own[a:b][total[a:b] > 1].sum()))
-               for a, b in zip([0, *ends[:-1]], ends) for shared in [total[a:b] + asked[a:b] > 1]]
-    return pa.table([rows.column("block"), *(pa.array(x, kind) for x, kind in zip(
-        zip(*answers), (pa.binary(), pa.binary(), pa.int64())))], ["block", "pairs", "counts", "again"])
-
-
-def pair_counts(texts: DataFrame) -> DataFrame:
-    """Counts of the word pairs of ``texts`` (text, held_out, block) for each block; see :func:`_added_up`."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = texts.select("text", "held_out", "block").mapInArrow(
-        _dealt_pairs(size // PART_BYTES + 1), "part long, block long, pairs binary, counts binary")
-    return saved(dealt.groupBy("part").applyInArrow(
-        _added_up, "block long, pairs binary, counts binary, again long"), "pair-counts")
-
-
-def _bits(pairs: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """Positions in the whole filter that stand for ``pairs`` seen 2^level times."""
-    segment = (pairs >> np.uint64(52)) * np.uint64(SEGMENT_BITS)
-    where = mix(pairs + np.uint64(level * 0x9E3779B97F4A7C15 % 2**64))
-    for probe in range(PROBES):
-        yield (segment + (where >> np.uint64(15 * probe)) % np.uint64(SEGMENT_BITS)).astype(np.int64)
-
-
-def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The filled segments of the pairs of one task."""
-    full = np.zeros(SEGMENTS * SEGMENT_BITS, bool)
-    for batch in batches:
-        pairs, n = batch.column("pair").to_numpy().view(np.uint64), batch.column("n").to_numpy()
-        for level in range(1, int(n.max(initial=1)).bit_length()):
-            for bits in _bits(pairs[n >= 1 << level], level):
-                full[bits] = True
-    packed = np.packbits(full).reshape(SEGMENTS, -1)
-    used = np.flatnonzero(packed.any(axis=1))
-    yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([packed[s].tobytes() for s in used],
-                                                                           pa.binary())], ["segment", "bits"])
-
-
-def key_filter(counts: DataFrame) -> bytes:
-    """A filter of fixed size for the counts (pair, n) of 64-bit keys; read it with :func:`seen`."""
-    segments = (counts.repartition(F.shiftrightunsigned("pair", 52)).mapInArrow(_fill, "segment int, bits binary"))
-    full = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
-    for row in segments.toLocalIterator():
-        full[row["segment"]] |= np.frombuffer(row["bits"], np.uint8)
-    return full.tobytes()
-
-
-def seen(full: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """How often each pair was seen, rounded down to a power of two; 0 if unknown."""
-    n = np.zeros(len(pairs))
-    left, level = np.arange(len(pairs)), 1
-    while len(left):
-        here = np.ones(len(left), bool)
-        for bits in _bits(pairs[left], level):
-            here &= (full[bits >> 3] >> (7 - (bits & 7)).astype(np.uint8)) & 1 > 0
-        left = left[here]
-        n[left] = 2.0 ** level
-        level += 1
-    return n
+    kind = rows.column("kind")[0].as_py()
+    keys = [_unpacked(x.as_py(), np.uint64 if kind == WORDS else np.uint32) for x in rows.column("keys")]
+    own = np.concatenate([_unpacked(x.as_py(), np.uint32) for x in rows.column("counts")])
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    keys = np.concatenate(keys)
+    found, where = np.unique(keys, return_inverse=True)
+    total = np.bincount(where, own, len(found)).astype(np.int64)
+    if kind == WORDS:
+        answers = total[where]
+    else:
+        trained = total > 0
+        answers = CountFilter(found[trained].astype(np.uint64), total[trained]).levels(found.astype(np.uint64))[where]
+    sums = np.zeros((3, len(rows)), np.int64)
+    sums[:, 0] = total.sum(), (total > 0).sum(), total[total > 1].sum()
+    return pa.table([*(rows.column(c) for c in ("kind", "segment", "block", "piece")),
+                     pa.array([_packed(x) for x in np.split(answers, ends)], pa.binary()), *map(pa.array, sums)],
+                    ["kind", "segment", "block", "piece", "answers", "tokens", "distinct", "again"])
 
 
 def _score(known: float, total: int, distinct: int):
-    """Scores of a block's texts from the counts of its tokens and pairs."""
-    def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        single, shared = (counts.select(c).drop_null() for c in (["token", "count"], ["pairs", "counts"]))
-        token = single.column("token").to_numpy().view(np.uint64)
-        order = np.argsort(token)
-        token, count = token[order], single.column("count").to_numpy()[order].astype(float)
-        column = texts.column("text").combine_chunks()
-        words, parts = utf8(column), []
-        trained = ~texts.column("held_out").to_numpy()
-        pair = _unpacked(shared.column("pairs"), np.uint64)
-        order = np.argsort(pair)
-        # The last one is found for pairs over all others, and equals none.
-        pair = np.append(pair[order], np.uint64(2**64 - 1))
-        times = np.append(_unpacked(shared.column("counts"), np.int64)[order], 0)
-        for i, j in blocks(words):
-            tokens, starts = _with_ends(*hashed_words(words[i:j]))
-            own = count[np.searchsorted(token, tokens)]
+    """Scores of a block's texts from the answers to its words and pairs."""
+    def piece_scores(column: pa.Array, count: np.ndarray, level: np.ndarray) -> Iterator[list[np.ndarray]]:
+        parts = [_with_ends(*hashed_words(texts)) for _, _, texts in text_blocks(column)]
+        # The distinct words and pairs in order are those that the answers stand for.
+        words, pairs = (np.unique(np.concatenate([keys(t) for t, _ in parts])) for keys in (lambda t: t, _pairs))
+        times = np.concatenate([[0], LEVELS])[level]
+        for tokens, starts in parts:
+            own = count[np.searchsorted(words, tokens)].astype(float)
             before = np.concatenate([[0.0], own[:-1]])
-            before[starts[:-1]] = count[np.searchsorted(token, END)]
+            before[starts[:-1]] = count[np.searchsorted(words, END)]
             base = (own + 1) / (total + distinct + 1)
-            asked = _pairs(tokens)
-            at = np.searchsorted(pair, asked)
-            pairs = np.where(pair[at] == asked, times[at], np.repeat(trained[i:j], np.diff(starts)))
-            smooth = np.where(before > 0, known * pairs / np.maximum(before, 1) + (1 - known) * base, base)
-            parts.append([np.diff(starts), *(np.add.reduceat(x, starts[:-1]) for x in
-                                             ((own > 0).astype(np.int64), np.log10(base), np.log10(smooth)))])
-        found = [np.concatenate(x) for x in zip(*parts)]
+            follow = np.minimum(times[np.searchsorted(pairs, _pairs(tokens))], before)
+            smooth = np.where(before > 0, known * follow / np.maximum(before, 1) + (1 - known) * base, base)
+            yield [np.diff(starts), *(np.add.reduceat(x, starts[:-1]) for x in
+                                      ((own > 0).astype(np.int64), np.log10(base), np.log10(smooth)))]
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = texts.sort_by("row").combine_chunks()
+        answers = answers.sort_by([(c, "ascending") for c in ("piece", "kind", "segment")])
+        piece, kind = answers.column("piece").to_numpy(), answers.column("kind").to_numpy()
+        pieces = np.unique(piece)
+        ends = [*np.searchsorted(texts.column("row").to_numpy(), pieces[1:]).tolist(), len(texts)]
+        found = []
+        for number, start, end in zip(pieces, [0, *ends], ends):
+            told = (np.concatenate([_unpacked(a, as_kind) for a in answers.column("answers").filter(
+                pa.array((piece == number) & (kind == which))).to_pylist()])
+                for which, as_kind in ((WORDS, np.int64), (PAIRS, np.uint8)))
+            found += piece_scores(texts.column("text").slice(start, end - start).combine_chunks(), *told)
+        found = [np.concatenate(x) for x in zip(*found)]
         return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"),
                          "n_tokens": found[0].astype(np.int64), "n_known": found[1], "base_score": found[2],
                          "score": found[3]})
@@ -223,21 +200,23 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     (tokens seen in training), train_tokens, base_score (log10 of add-one
     smoothed word probabilities) and score (log10 probability of the model).
     """
-    texts = saved(documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-                  .withColumn("block", F.floor(F.monotonically_increasing_id() / BLOCK_TEXTS)), "blocked-texts")
-    pairs = pair_counts(texts)
-    tokens = texts.select("text", "held_out", "block").mapInArrow(_token_counts, "block long, token long, n long")
-    # A token has a row for each block at most, so the most common one is no burden either.
-    same = F.sum("n").over(Window.partitionBy("token"))
-    counts = saved(tokens.withColumn("count", same)
-                   .withColumn("first", F.row_number().over(Window.partitionBy("token").orderBy("block")) == 1),
-                   "token-counts")
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)),
-                                 F.count(F.when(F.col("first") & (F.col("count") > 0), 1))).first()
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    texts = saved(documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"),
+                                   F.monotonically_increasing_id().alias("row"), size.alias("size"))
+                  .mapInArrow(_in_blocks, "row long, doc_id long, text string, held_out boolean, block long"),
+                  "blocked-texts")
+    segments = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SEGMENT_BYTES + 1
+    asked = texts.select("row", "text", "held_out", "block").mapInArrow(
+        _questions(segments), "kind long, segment long, block long, piece long, keys binary, counts binary")
+    answers = saved(asked.groupBy("kind", "segment").applyInArrow(
+        _answers, "kind long, segment long, block long, piece long, answers binary, tokens long, distinct long, again long"),
+        "answers")
+    sums = {row["kind"]: row for row in answers.groupBy("kind").agg(*(F.sum(c).alias(c) for c in ("tokens", "distinct", "again")))
+            .collect()}
+    total, distinct = (sums[WORDS]["tokens"], sums[WORDS]["distinct"]) if sums else (0, 0)
     # What to expect of other texts: the share of words known with their pair, if each were left out in turn.
-    known = (pairs.agg(F.sum("again")).first()[0] or 0) / (total + 1)
-    answers = counts.select("block", "token", "count").unionByName(pairs.drop("again"), allowMissingColumns=True)
-    scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    known = sums[PAIRS]["again"] / (total + 1) if sums else 0
+    scored = texts.groupBy("block").cogroup(answers.drop("tokens", "distinct", "again").groupBy("block")).applyInArrow(
         _score(known, total, distinct), "doc_id long, held_out boolean, n_tokens long, n_known long, "
                                         "base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(total).cast("long"))

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from veloledger.llm.ngram_scores import key_filter, seen
-from veloledger.llm.words import blocks, mix, running_hash, span_hash, utf8
+from veloledger.llm.key_filter import holds, key_filter
+from veloledger.llm.words import mix, running_hash, span_hash, text_blocks, utf8
 from veloledger.session import saved
 
 SPAN, GRAM = 200, 32
@@ -64,11 +64,10 @@ def runs(texts: list[bytes]) -> tuple[np.ndarray, ...]:
 
 def _anchor_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = utf8(batch.column("text"))
-        found = [runs(texts[i:j])[0] for i, j in blocks(texts)]
+        found = [runs(texts)[0] for _, _, texts in text_blocks(batch.column("text"))]
         if found:
             anchors, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n)], ["pair", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(anchors.view(np.int64)), pa.array(n)], ["anchor", "n"])
 
 
 def _places(row: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -81,17 +80,17 @@ def _repeated_runs(filter_bytes, with_bytes: bool):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full = np.frombuffer(filter_bytes.value, np.uint8)
         for batch in batches:
-            texts, row, other = utf8(batch.column("text")), *(batch.column(c).to_numpy() for c in ("row", "other"))
-            for i, j in blocks(texts):
-                anchor, owner, first, size, sums = runs(texts[i:j])
-                offset = np.cumsum([0] + [len(t) for t in texts[i:j]])
+            row, other = (batch.column(c).to_numpy() for c in ("row", "other"))
+            for i, _, texts in text_blocks(batch.column("text")):
+                anchor, owner, first, size, sums = runs(texts)
+                offset = np.cumsum([0] + [len(t) for t in texts])
                 place = _places(row[i + owner], first - offset[owner])
-                keep = seen(full, place if with_bytes else anchor) > 0
+                keep = holds(full, place if with_bytes else anchor)
                 anchor, owner, first, size, place = (x[keep] for x in (anchor, owner, first, size, place))
                 columns = {"anchor": pa.array(anchor.view(np.int64)),
                            "mark": pa.array(span_hash(sums, first, first + size).view(np.int64))}
                 if with_bytes:
-                    data = b"".join(texts[i:j])
+                    data = b"".join(texts)
                     columns["place"] = pa.array(place.view(np.int64))
                     columns["bytes"] = pa.array([data[a:a + n] for a, n in zip(first.tolist(), size.tolist())],
                                                 pa.binary())
@@ -214,8 +213,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"),
                              F.xxhash64("text", "doc_id", F.lit(1)).alias("other"))
-    anchors = (texts.select("text").mapInArrow(_anchor_counts, "pair long, n long").groupBy("pair")
-               .agg(F.sum("n").alias("n")).where("n > 1").select("pair", F.lit(2).alias("n")))
+    anchors = saved(texts.select("text").mapInArrow(_anchor_counts, "anchor long, n long").groupBy("anchor")
+                    .agg(F.sum("n").alias("n")).where("n > 1").select("anchor"), "repeated-anchors")
     share = documents.sparkSession.sparkContext.broadcast
     source = texts.select("text", "row", "other")
     found = saved(source.mapInArrow(
@@ -229,7 +228,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         "_all > 1 and _least = 1").select("anchor", (F.col("_all") > CROWDED_RUNS).alias("crowded"))
     chosen = saved(contents.join(mixed, "anchor").select("anchor", "mark", "place", "n", "crowded"),
                    "compared-runs")
-    known = share(key_filter(chosen.select(F.col("place").alias("pair"), F.lit(2).alias("n"))))
+    known = share(key_filter(chosen.select("place")))
     pieces = source.mapInArrow(_repeated_runs(known, True), "anchor long, mark long, place long, bytes binary")
     # Rows that are the same in all columns have the same places.
     def copies(of: DataFrame) -> DataFrame:

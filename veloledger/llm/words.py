@@ -9,13 +9,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 
 #: Bytes of text that the hashing functions handle at once; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 _SPACE = np.zeros(256, bool)
@@ -76,6 +78,17 @@ def blocks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
+def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Ranges [i, j) of an Arrow string column as in :func:`blocks`, each with its texts as UTF-8 bytes; null is empty."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).tolist()
+    start = size = 0
+    for i, more in enumerate([*sizes, BLOCK_BYTES + 1]):
+        if i > start and size + more > BLOCK_BYTES:
+            yield start, i, utf8(texts.slice(start, i - start))
+            start, size = i, 0
+        size += more + 1
+
+
 def utf8(texts) -> list[bytes]:
     """Texts of an Arrow string column as UTF-8 bytes; null is empty."""
     return [b"" if t is None else t for t in texts.cast("binary").to_pylist()]
