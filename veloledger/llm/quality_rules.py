@@ -206,6 +206,12 @@ def judge(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return judged.withColumn("kept", F.explode(F.array(~F.col("base_failed") & verdict(rules))))
 
 
+def drop_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that are kept, with their own columns, whatever their names."""
+    judged = judge(documents.select("doc_id", "text", F.struct("*").alias("document")), labels)
+    return judged.where("kept").select("document.*")
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document by the base rules and the rules learned from the labels table.
 

@@ -13,11 +13,11 @@ evenly; no source, however large, is handled by one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veloledger.llm.ranking import running_sum, uniform
-from veloledger.llm.words import WORD, word_count
+from veloledger.llm.words import word_count
 from veloledger.session import saved
 
 GOLDEN = 0.6180339887498949
@@ -26,6 +26,8 @@ SLOT_WORDS = 64
 #: Cells of [0, 1) by which points find their source.
 CELLS = 4096
 WEIGHTS = (5, 2, 1)
+#: Most sources that a join sends to all tasks, so that a large source isn't handled by one.
+MOST_SENT = 10_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
@@ -62,6 +64,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                         .alias("target"))
 
 
+def _with_few(rows: DataFrame) -> DataFrame:
+    """``rows``, a row for each source, for a join: sent to all tasks unless there are very many sources."""
+    return F.broadcast(rows) if rows.count() <= MOST_SENT else rows
+
+
 def slot_schedule(targets: DataFrame, slot_words: int = SLOT_WORDS) -> DataFrame:
     """Slots of the mix: slot, source_no and rank (0, 1, ... within the source).
 
@@ -106,6 +113,7 @@ def mixed_slots(sizes: DataFrame, targets: DataFrame, slot_words: int = SLOT_WOR
                .join(targets, "source_no")
                .select("source_no", F.floor("target").alias("_taken"),
                        F.greatest(F.ceil(F.floor("target") / F.col("_slots")), F.lit(1)).alias("_length")))
+    lengths, targets = _with_few(lengths), _with_few(targets)
     numbered = (sizes.join(targets, sizes["source"].eqNullSafe(targets["source"]))
                 .select("row_id", "doc_id", "size", "source_no", "source_size", "source_docs")
                 .withColumn("_position", uniform(F.col("doc_id"), F.col("size"), seed=seed)))
@@ -139,41 +147,33 @@ def mixture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix all documents: for each, how many of its words the mix takes.
 
     Returns doc_id, size (words; 0 for null texts), source_size, target (of its
-    source) and taken (words, repeats counted; never over twice the size).
+    source), taken (words, repeats counted; never over twice the size) and first_slot,
+    the document's first place in the mix (null if it has none).
     Documents without words take part with 0. Each row of a repeated doc_id
     counts. An empty table gives an empty result.
     """
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
     sizes = _sized(documents)
     targets = saved(source_targets(sizes), "mix-targets")
-    taken = mixed_slots(sizes, targets).groupBy("row_id").agg(F.sum("words").alias("taken"))
-    return (sizes.join(targets, sizes["source"].eqNullSafe(targets["source"]))
+    taken = mixed_slots(sizes, targets).groupBy("row_id").agg(
+        F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
+    return (sizes.join(_with_few(targets), sizes["source"].eqNullSafe(targets["source"]))
             .join(taken, "row_id", "left")
-            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
-
-
-def _cut(text: Column, words: Column) -> Column:
-    """The text up to the end of its word number ``words`` (from 1)."""
-    ends = F.transform(F.slice(F.split(text, "(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])"), F.lit(1), words),
-                       lambda part: part)
-    return F.array_join(ends, "")
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot"))
 
 
 def mix_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                   slot_words: int = SLOT_WORDS, seed: int = 7) -> DataFrame:
-    """The mixed corpus, with the columns of ``documents`` (doc_id, source and text among them).
+    """The mixed corpus in the order of its slots, with the columns of ``documents`` (doc_id, source, text and others).
 
-    A document comes once for each pass over its source that takes it. Where a
-    source's target ends inside a document, its text is cut at that word.
+    A document comes once for each pass over its source that takes it, always
+    with its whole text, so a source may go over its target by a part of one document.
     Documents without words are left out, as the mix takes nothing of them.
     """
-    rows = saved(documents.withColumn("_row_id", F.monotonically_increasing_id()), "mix-documents")
-    sizes = saved(rows.select(F.col("_row_id").alias("row_id"), "doc_id", "source",
-                              word_count(F.col("text")).alias("size")),
-                  "mix-sizes")
+    rows = saved(documents.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("document")),
+                 "mix-documents")
+    sizes = saved(rows.select("row_id", "document.doc_id", "document.source",
+                              word_count(F.col("document.text")).alias("size")), "mix-sizes")
     targets = saved(source_targets(sizes, weights), "mix-targets")
-    used = (mixed_slots(sizes, targets, slot_words, seed).groupBy("row_id", "pass")
-            .agg(F.sum("words").cast("int").alias("_words")).join(sizes.select("row_id", "size"), "row_id"))
-    taken = rows.join(used, F.col("_row_id") == F.col("row_id"))
-    text = F.when(F.col("_words") == F.col("size"), F.col("text")).otherwise(_cut(F.col("text"), F.col("_words")))
-    return taken.withColumn("text", text).select(documents.columns)
+    used = mixed_slots(sizes, targets, slot_words, seed).groupBy("row_id", "pass").agg(F.min("slot").alias("first_slot"))
+    return rows.join(used, "row_id").orderBy("first_slot", "row_id", "pass").select("document.*")
