@@ -14,8 +14,7 @@ from veloledger.session import saved
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that pass the base rules and the rules learned from the labels table."""
-    judged = quality_rules.judge(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return judged.where("kept").select(docs.columns)
+    return quality_rules.drop_low_quality(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
