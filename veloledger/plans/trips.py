@@ -57,14 +57,14 @@ def load_trips(messages: DataFrame, table: str, quarantine_table: str, fmt: str
         parsed.unpersist()
 
 
-def latest_rides(trips: DataFrame) -> DataFrame:
-    """One row per ride_id: its latest published values, NULLs included.
+def latest_rides(trips: DataFrame, *also: str) -> DataFrame:
+    """One row per ride_id (and the columns ``also``): its latest published values, NULLs included.
 
     Rows that differ although published at the same time are ordered by their values.
     """
     best = F.max(F.struct(EXTRACTED_AT, *RIDE_VALUES)).alias("_r")
-    return (trips.groupBy("ride_id").agg(best)
-            .select("ride_id", f"_r.{EXTRACTED_AT}", *[f"_r.{c}" for c in RIDE_VALUES]))
+    return (trips.groupBy("ride_id", *also).agg(best)
+            .select("ride_id", *also, f"_r.{EXTRACTED_AT}", *[f"_r.{c}" for c in RIDE_VALUES]))
 
 
 def _with_minutes(rides: DataFrame) -> DataFrame:
@@ -77,11 +77,15 @@ def current_rides(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _with_minutes(latest_rides(ingest_trips(spark, landing_dir)))
 
 
+def merge_trip_dates(spark: SparkSession, path: str, trips: DataFrame, days: list[dt.date]) -> None:
+    """Merge the trips published on New York dates ``days`` into the stored rides; again changes nothing."""
+    published = trips.withColumn("published_on", local_date(EXTRACTED_AT)).where(F.col("published_on").isin(days))
+    tables.replace_dates(latest_rides(published, "published_on"), path, "published_on", days)
+
+
 def merge_trip_date(spark: SparkSession, path: str, trips: DataFrame, day: dt.date) -> None:
-    """Merge the trips published on New York date ``day`` into the stored rides; again changes nothing."""
-    published = local_date(EXTRACTED_AT)
-    rides = latest_rides(trips.where(published == F.lit(day))).withColumn("published_on", published)
-    tables.replace_dates(rides, path, "published_on", [day])
+    """Merge the trips published on New York date ``day``; see :func:`merge_trip_dates`."""
+    merge_trip_dates(spark, path, trips, [day])
 
 
 def read_rides(spark: SparkSession, path: str) -> DataFrame:
