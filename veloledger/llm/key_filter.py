@@ -7,7 +7,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from veloledger.llm.words import mix
 
@@ -28,25 +27,30 @@ def _bits(keys: np.ndarray, size: int, level: int = 0) -> Iterator[np.ndarray]:
         yield ((where + np.uint64(probe) * step) >> np.uint64(20)) % np.uint64(size)
 
 
-def _places(keys: np.ndarray, size: int) -> Iterator[np.ndarray]:
-    """Positions in a filter of SEGMENTS equal parts; the highest bits of a key choose its part."""
-    segment = (keys >> np.uint64(52)) * np.uint64(size // SEGMENTS)
-    for bits in _bits(keys, size // SEGMENTS):
-        yield segment + bits
+def _segments(keys: np.ndarray) -> np.ndarray:
+    """The part of a filter that each key belongs to; keys may be small or close to each other."""
+    return mix(keys ^ np.uint64(0xA0761D6478BD642F)) >> np.uint64(52)
+
+
+def _with_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = batch.column("key")
+        yield pa.RecordBatch.from_arrays([pa.array(_segments(keys.to_numpy().view(np.uint64)).astype(np.int32)), keys],
+                                         ["segment", "key"])
 
 
 def _fill(size: int):
+    """The filled segments of one task, which has all keys of each."""
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, np.ndarray] = {}
-        width = size // SEGMENTS
         for batch in batches:
-            keys = batch.column("key").to_numpy().view(np.uint64)
-            for places in _places(keys, size):
-                segment, bit = np.divmod(places, np.uint64(width))
-                order = np.argsort(segment, kind="stable")
-                used, first = np.unique(segment[order], return_index=True)
-                for part, bits in zip(used.tolist(), np.split(bit[order], first[1:])):
-                    parts.setdefault(part, np.zeros(width, bool))[bits] = True
+            keys, segment = batch.column("key").to_numpy().view(np.uint64), batch.column("segment").to_numpy()
+            order = np.argsort(segment, kind="stable")
+            used, first = np.unique(segment[order], return_index=True)
+            for part, own in zip(used.tolist(), np.split(keys[order], first[1:])):
+                bits = parts.setdefault(part, np.zeros(size // SEGMENTS, bool))
+                for places in _bits(own, size // SEGMENTS):
+                    bits[places] = True
         yield pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.int32()), pa.array(
             [np.packbits(p).tobytes() for p in parts.values()], pa.binary())], ["segment", "bits"])
     return fill
@@ -60,8 +64,8 @@ def key_filter(keys: DataFrame) -> bytes:
     keys = keys.toDF("key")
     size = min(max(keys.count() * BITS_A_KEY, 8 * SEGMENTS), MOST_BITS)
     size = 1 << (size - 1).bit_length()
-    # Each segment is filled in one task, so no two rows share one.
-    filled = keys.repartition(F.shiftrightunsigned("key", 52)).mapInArrow(_fill(size), "segment int, bits binary")
+    filled = (keys.mapInArrow(_with_segments, "segment int, key long").repartition("segment")
+              .mapInArrow(_fill(size), "segment int, bits binary"))
     full = np.zeros((SEGMENTS, size // SEGMENTS // 8), np.uint8)
     for row in filled.toLocalIterator():
         full[row["segment"]] = np.frombuffer(row["bits"], np.uint8)
@@ -70,8 +74,10 @@ def key_filter(keys: DataFrame) -> bytes:
 
 def holds(full: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of ``keys`` (uint64) the filter (its bytes) has: all that went in, and a few others."""
-    found = np.ones(len(keys), bool)
-    for places in _places(keys, 8 * len(full)):
+    found, width = np.ones(len(keys), bool), 8 * len(full) // SEGMENTS
+    start = _segments(keys) * np.uint64(width)
+    for bits in _bits(keys, width):
+        places = start + bits
         found &= (full[(places >> np.uint64(3)).astype(np.int64)] >> (7 - (places & np.uint64(7))).astype(np.uint8)) & 1 > 0
     return found
 
