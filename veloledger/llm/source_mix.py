@@ -164,10 +164,11 @@ def mixture_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def mix_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                   slot_words: int = SLOT_WORDS, seed: int = 7) -> DataFrame:
-    """The mixed corpus in the order of its slots, with the columns of ``documents`` (doc_id, source, text and others).
+    """The mixed corpus, with the columns of ``documents`` (doc_id, source, text and others).
 
     A document comes once for each pass over its source that takes it, always
     with its whole text, so a source may go over its target by a part of one document.
+    Each partition is an even sample of the mix in the order of its slots.
     Documents without words are left out, as the mix takes nothing of them.
     """
     rows = saved(documents.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("document")),
@@ -176,4 +177,4 @@ def mix_documents(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                               word_count(F.col("document.text")).alias("size")), "mix-sizes")
     targets = saved(source_targets(sizes, weights), "mix-targets")
     used = mixed_slots(sizes, targets, slot_words, seed).groupBy("row_id", "pass").agg(F.min("slot").alias("first_slot"))
-    return rows.join(used, "row_id").orderBy("first_slot", "row_id", "pass").select("document.*")
+    return rows.join(used, "row_id").sortWithinPartitions("first_slot", "row_id", "pass").select("document.*")
