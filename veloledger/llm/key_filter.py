@@ -42,17 +42,18 @@ def _with_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _fill(size: int):
     """The filled segments of one task, which has all keys of each."""
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, np.ndarray] = {}
+        # Only the task's own segments are ever written, so the rest takes no memory.
+        full, used = np.zeros(size, bool), np.zeros(SEGMENTS, bool)
         for batch in batches:
             keys, segment = batch.column("key").to_numpy().view(np.uint64), batch.column("segment").to_numpy()
-            order = np.argsort(segment, kind="stable")
-            used, first = np.unique(segment[order], return_index=True)
-            for part, own in zip(used.tolist(), np.split(keys[order], first[1:])):
-                bits = parts.setdefault(part, np.zeros(size // SEGMENTS, bool))
-                for places in _bits(own, size // SEGMENTS):
-                    bits[places] = True
-        yield pa.RecordBatch.from_arrays([pa.array(parts.keys(), pa.int32()), pa.array(
-            [np.packbits(p).tobytes() for p in parts.values()], pa.binary())], ["segment", "bits"])
+            used[segment] = True
+            start = segment.astype(np.uint64) * np.uint64(size // SEGMENTS)
+            for bits in _bits(keys, size // SEGMENTS):
+                full[start + bits] = True
+        used = np.flatnonzero(used)
+        packed = np.packbits(full.reshape(SEGMENTS, -1)[used], axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([p.tobytes() for p in packed], pa.binary())],
+                                         ["segment", "bits"])
     return fill
 
 
