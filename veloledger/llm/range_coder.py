@@ -3,8 +3,10 @@
 Each block starts afresh. For every id, the last two ids, the last id, and the
 block as a whole each predict one id, and how sure the first two are selects
 the frequencies that are mixed for the next step: either a prediction is right,
-or the id follows, as its bit length and its bits. All frequencies adapt as the
-block goes on. Many blocks are coded side by side, one NumPy lane each, and
+or the id's rank follows, as its bit length and its bits. The rank is its place
+among the ids that a whole run of blocks holds, the most frequent first, so
+frequent ids take few bits from the start of every block. All frequencies adapt
+as the block goes on. Many blocks are coded side by side, one NumPy lane each, and
 every one can be decoded on its own.
 
 A block is the CRC-32 of its ids (as unsigned 32-bit little-endian integers),
@@ -171,28 +173,44 @@ def _decode_lanes(coded: list[bytes], steps: int) -> np.ndarray:
     return ids
 
 
-def encode(ids: np.ndarray) -> list[bytes]:
-    """Blocks of BLOCK_IDS ids each, the last one as long as is left."""
+def by_frequency(ids: np.ndarray) -> np.ndarray:
+    """Distinct ids, the most frequent first, equally frequent ones in ascending order."""
+    counts = np.bincount(ids)
+    return np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
+
+
+def encode(ids: np.ndarray, common: np.ndarray | None = None) -> list[bytes]:
+    """Blocks of BLOCK_IDS ids each, the last one as long as is left.
+
+    ``common`` is the result of :func:`by_frequency`; without it, ids count as
+    their own ranks.
+    """
     if len(ids) and (ids.min() < 0 or ids.max() >= 1 << ID_BITS):
         raise ValueError(f"ids have to be from 0 to {(1 << ID_BITS) - 1}")
+    sums = [zlib.crc32(ids[i:i + BLOCK_IDS].astype("<u4").tobytes()) for i in range(0, len(ids), BLOCK_IDS)]
+    if common is not None and len(ids):
+        ranks = np.zeros(common.max() + 1, np.int32)
+        ranks[common] = np.arange(len(common))
+        ids = ranks[ids]
     whole, blocks = len(ids) // BLOCK_IDS * BLOCK_IDS, []
     for at in range(0, whole, LANES * BLOCK_IDS):
         part = ids[at:min(whole, at + LANES * BLOCK_IDS)].reshape(-1, BLOCK_IDS).T
         blocks += _encode_lanes(np.ascontiguousarray(part, np.int32))
     if whole < len(ids):
         blocks += _encode_lanes(ids[whole:, None].astype(np.int32))
-    sums = (zlib.crc32(ids[i:i + BLOCK_IDS].astype("<u4").tobytes()) for i in range(0, len(ids), BLOCK_IDS))
     return [crc.to_bytes(4, "little") + block for crc, block in zip(sums, blocks)]
 
 
-def decode(blocks: list[bytes], n: int) -> np.ndarray:
-    """The ``n`` ids of :func:`encode`'s blocks; a damaged block is an error."""
+def decode(blocks: list[bytes], n: int, common: np.ndarray | None = None) -> np.ndarray:
+    """The ``n`` ids of :func:`encode`'s blocks, given the same ``common``; a damaged block is an error."""
     parts, whole = [], n // BLOCK_IDS
     for at in range(0, whole, LANES):
         parts.append(_decode_lanes([b[4:] for b in blocks[at:min(whole, at + LANES)]], BLOCK_IDS).T.ravel())
     if n % BLOCK_IDS:
         parts.append(_decode_lanes([blocks[whole][4:]], n % BLOCK_IDS).ravel())
     ids = np.concatenate(parts).astype("<u4") if parts else np.zeros(0, "<u4")
+    if common is not None and n:
+        ids = common.astype("<u4").take(ids, mode="clip")
     for i, block in enumerate(blocks):
         if zlib.crc32(ids[i * BLOCK_IDS:(i + 1) * BLOCK_IDS].tobytes()) != int.from_bytes(block[:4], "little"):
             raise ValueError(f"block {i} is damaged")

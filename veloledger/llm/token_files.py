@@ -3,9 +3,10 @@
 Documents are sorted by id over the whole cluster, encoded with a byte-level
 BPE tokenizer, and written as a Parquet table of segments. A segment holds
 neighbouring documents: part and segment (its place in the order), doc_ids,
-lengths (ids of each document, with the end id), and blocks, the ids in the
-range coder's format (see :mod:`veloledger.llm.range_coder`). Segments and
-blocks can be read on their own.
+lengths (ids of each document, with the end id), common (its distinct ids, the
+most frequent first), and blocks, the ids in the range coder's format (see
+:mod:`veloledger.llm.range_coder`). Each segment can be read on its own, and so
+can each block with its segment's common ids.
 """
 
 from __future__ import annotations
@@ -26,13 +27,13 @@ from veloledger.session import work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
-SEGMENTS = "part int, segment int, doc_ids array<long>, lengths array<int>, blocks array<binary>"
+SEGMENTS = "part int, segment int, doc_ids array<long>, lengths array<int>, common array<int>, blocks array<binary>"
 #: Texts that are split into words at once.
 BATCH_TEXTS = 2000
 #: Words whose ids are kept from one batch to the next, about.
 KNOWN_WORDS = 400_000
 #: A space that can't be told from the white space around it by looking at either side.
-_MERGED_SPACE = re.compile(r"\s\x20\s")
+_MERGED_SPACE = r"\s\x20\s"
 
 
 class WordTokenizer:
@@ -40,13 +41,15 @@ class WordTokenizer:
 
     Such tokenizers split texts before every space that a word follows, so ids
     of words with their space can be put together. Texts in which a space lies
-    between other white space are encoded as a whole.
+    between other white space, or which hold a token added to the vocabulary
+    (such as an end mark), are encoded as a whole.
     """
 
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.inseparable = re.compile("|".join([_MERGED_SPACE, *added]))
         vocabulary = self.tokenizer.get_vocab()
         self.spaced = np.zeros(max(vocabulary.values()) + 1, bool)
         self.spaced[[i for piece, i in vocabulary.items() if piece[0] == "Ġ"]] = True
@@ -73,7 +76,7 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text (int32, little endian)."""
         found: list[bytes | None] = [None] * len(texts)
-        whole = [i for i, t in enumerate(texts) if _MERGED_SPACE.search(t)]
+        whole = [i for i, t in enumerate(texts) if self.inseparable.search(t)]
         for i, ids in zip(whole, self._whole([texts[i] for i in whole])):
             found[i] = ids
         split = {i: t.split(" ") for i, t in enumerate(texts) if found[i] is None}
@@ -99,12 +102,14 @@ def _pack(definition: str):
             for at in range(0, len(batch), BATCH_TEXTS):
                 texts = batch.column("text").slice(at, BATCH_TEXTS).to_pylist()
                 ids += [i + end for i in _tokenizer(definition).encode([t or "" for t in texts])]
-            blocks = range_coder.encode(np.frombuffer(b"".join(ids), "<i4"))
+            lengths, ids = [len(i) // 4 for i in ids], np.frombuffer(b"".join(ids), "<i4")
+            common = range_coder.by_frequency(ids)
+            blocks = range_coder.encode(ids, common)
             yield pa.RecordBatch.from_arrays([
                 pa.array([part], pa.int32()), pa.array([segment], pa.int32()),
                 pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                pa.array([[len(i) // 4 for i in ids]], pa.list_(pa.int32())), pa.array([blocks], pa.list_(pa.binary()))],
-                ["part", "segment", "doc_ids", "lengths", "blocks"])
+                pa.array([lengths], pa.list_(pa.int32())), pa.array([common], pa.list_(pa.int32())),
+                pa.array([blocks], pa.list_(pa.binary()))], ["part", "segment", "doc_ids", "lengths", "common", "blocks"])
     return pack
 
 
@@ -112,7 +117,7 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             ends = np.cumsum([0, *row["lengths"]], dtype=np.int64)
-            ids = range_coder.decode(row["blocks"], int(ends[-1])).tobytes()
+            ids = range_coder.decode(row["blocks"], int(ends[-1]), np.array(row["common"], "<u4")).tobytes()
             n = len(row["doc_ids"])
             yield pa.RecordBatch.from_arrays([
                 pa.array([row["part"]] * n, pa.int32()), pa.array([row["segment"]] * n, pa.int32()),
