@@ -128,6 +128,14 @@ def test_k_nearest_matches_brute_force(spark):
     assert got == exp
 
 
+def test_k_nearest_with_a_point_near_the_pole(spark):
+    pts = _points() + [("pole", 89.95, -74.0)]
+    df = spark.createDataFrame(pts, "id string, lat double, lon double")
+    got = {(r.id, r.rank): r.neighbor_id for r in k_nearest(df, 3, max_cell_points=8).collect()}
+    assert got == {(a[0], i + 1): nid for a in pts
+                   for i, (_, nid) in enumerate(sorted((_hav(a, b), b[0]) for b in pts if b[0] != a[0])[:3])}
+
+
 def test_components_match_brute_force(spark):
     pts = _points(seed=4)
     df = spark.createDataFrame(pts, "id string, lat double, lon double")

@@ -8,6 +8,7 @@ the same checkpoint.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import shutil
 from concurrent.futures import ThreadPoolExecutor
@@ -16,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from veloledger.plans import history, ingest, upserts, weather
-from veloledger.schemas import STATUS_COLUMNS, WEATHER_COLUMNS
+from veloledger.schemas import LANDING_SCHEMA, STATUS_COLUMNS, WEATHER_COLUMNS
 from veloledger.sinks import tables
 from veloledger.sources.landing import read_landing
 from veloledger.streaming import bronze, hourly, status
@@ -99,6 +100,21 @@ def test_hourly_stream_closes_hours_by_landing_time(spark, small, tmp_path):
     assert late.where(F.col("landed_at") < F.col("_extracted_at")).count() == 0
 
 
+def test_a_late_copy_read_first_leaves_no_late_reading(spark, tmp_path):
+    at = dt.datetime(2026, 10, 30, 12, 10, tzinfo=dt.timezone.utc)
+
+    def message(number, station, landed_hours):  # made up for the test
+        body = json.dumps({"data": {"stations": [{"station_id": station, "num_bikes_available": 3}]}})
+        return number, "station_status", 200, body, at, at + dt.timedelta(hours=landed_hours), "made-up"
+    land, out = str(tmp_path / "land"), str(tmp_path / "out")
+    for rows in ([message(1, "both", 3.2), message(2, "late", 3.3)], [message(1, "both", 0.1)], [message(3, "last", 9)]):
+        spark.createDataFrame(rows, LANDING_SCHEMA).coalesce(1).write.mode("append").parquet(land)
+        hourly.hourly_availability_stream(spark, land, out, str(tmp_path / "ckpt")).awaitTermination()
+    hourly.close_remaining_hours(spark, out)
+    assert [r["station_id"] for r in hourly.read_hours(spark, out).collect()] == ["both"]
+    assert sorted(r["station_id"] for r in hourly.read_late(spark, out).collect()) == ["last", "late"]
+
+
 @pytest.mark.parametrize("weather_first", [True, False])
 def test_status_weather_join_whichever_lands_first(spark, small, tmp_path, weather_first):
     s_files = _files_in_landing_order(spark, small, "status_pages", str(tmp_path))
