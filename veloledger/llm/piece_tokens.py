@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType
 
+from veloledger.llm.words import text_ranges
+
 MARK = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Texts that are split into words at once.
-BATCH_TEXTS = 500
 #: Words whose ids are kept from one batch to the next, about.
 KNOWN_WORDS = 150_000
 #: Pairs of pieces whose fit is kept.
@@ -141,7 +141,7 @@ class PieceModel:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         codes = self.known
-        codes.update(self.encode_words(words - codes.keys()))
+        codes.update(self.encode_words(words.difference(codes)))
         if "" not in words:
             return [b"".join(map(codes.__getitem__, words)) for words in split]
         lone, found = codes[""], []
@@ -185,9 +185,9 @@ def encoded(text: Column | str, model: bytes) -> Column:
     """Column of piece ids; none for null and empty texts."""
     @F.arrow_udf(ArrayType(IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        codes, parts = _loaded(model), []
-        for at in range(0, max(1, len(texts)), BATCH_TEXTS):
-            values = codes.encode(texts[at:at + BATCH_TEXTS].to_pylist())
+        codes, parts = _loaded(model), [pa.array([], pa.list_(pa.int32()))]
+        for start, end in text_ranges(texts):
+            values = codes.encode(texts[start:end].to_pylist())
             ends = np.cumsum([0] + [len(v) // 4 for v in values], dtype=np.int64)
             parts.append(pa.ListArray.from_arrays(
                 pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(values), "<i4"))))

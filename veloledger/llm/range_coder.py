@@ -116,8 +116,8 @@ def _encode_lanes(ids: np.ndarray) -> list[bytes]:
     model, lanes = _Model(ids.shape[1]), ids.shape[1]
     low, width = np.zeros(lanes, _U), np.full(lanes, 2**64 - 1, _U)
     owners, words = [], []
-    length = np.frexp(ids.astype(float))[1]
-    for id_, bits in zip(ids, length):
+    for id_ in ids:
+        bits = np.frexp(id_.astype(float))[1]
         model.predict()
         symbols = np.where(model.ids[0] == id_, 0, np.where(model.ids[1] == id_, 1, np.where(
             model.ids[2] == id_, 2, 3 + bits)))
@@ -128,16 +128,16 @@ def _encode_lanes(ids: np.ndarray) -> list[bytes]:
         width = (unit * (high - under).astype(_U)) >> raw.astype(_U)
         low += width * (id_ & ((1 << raw) - 1)).astype(_U)
         for found, top in _settled(low, width):
-            owners.append(found)
-            words.append(top)
+            owners.append(found.astype(np.int16 if lanes < 2**15 else np.int64))
+            words.append(top.astype("<u2"))
         model.learn(id_, symbols)
     for _ in range(4):
         owners.append(model.lane)
-        words.append(low >> _TOP)
+        words.append((low >> _TOP).astype("<u2"))
         low = low << _WORD
-    owners, words = np.concatenate(owners).astype(np.int16 if lanes < 2**15 else np.int64), np.concatenate(words)
+    owners, words = np.concatenate(owners, dtype=np.int16 if lanes < 2**15 else np.int64, casting="same_kind"), np.concatenate(words)
     order = np.argsort(owners, kind="stable")
-    words, ends = words[order].astype("<u2"), np.cumsum(np.bincount(owners, minlength=lanes))
+    words, ends = words[order], np.cumsum(np.bincount(owners, minlength=lanes))
     return [words[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends)]
 
 

@@ -23,13 +23,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from veloledger.llm import range_coder
+from veloledger.llm.words import text_ranges
 from veloledger.session import work_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 2
 SEGMENTS = "part int, segment int, doc_ids array<long>, lengths array<int>, common array<int>, blocks array<binary>"
-#: Texts that are split into words at once.
-BATCH_TEXTS = 2000
 #: Words whose ids are kept from one batch to the next, about.
 KNOWN_WORDS = 400_000
 #: A space that can't be told from the white space around it by looking at either side.
@@ -82,7 +81,7 @@ class WordTokenizer:
         split = {i: t.split(" ") for i, t in enumerate(texts) if found[i] is None}
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        self._learn(list({w for words in split.values() for w in words[1:]} - self.known.keys()))
+        self._learn(list({w for words in split.values() for w in words[1:]}.difference(self.known)))
         for (i, words), first in zip(split.items(), self._whole([words[0] for words in split.values()])):
             found[i] = first + b"".join(map(self.known.__getitem__, words[1:]))
         return found
@@ -99,8 +98,8 @@ def _pack(definition: str):
         end, part = np.array([END_ID], "<i4").tobytes(), TaskContext.get().partitionId()
         for segment, batch in enumerate(b for b in batches if len(b)):
             ids = []
-            for at in range(0, len(batch), BATCH_TEXTS):
-                texts = batch.column("text").slice(at, BATCH_TEXTS).to_pylist()
+            for first, last in text_ranges(batch.column("text")):
+                texts = batch.column("text")[first:last].to_pylist()
                 ids += [i + end for i in _tokenizer(definition).encode([t or "" for t in texts])]
             lengths, ids = [len(i) // 4 for i in ids], np.frombuffer(b"".join(ids), "<i4")
             common = range_coder.by_frequency(ids)

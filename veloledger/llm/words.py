@@ -78,17 +78,23 @@ def blocks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield start, len(texts)
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, list[bytes]]]:
-    """Ranges [i, j) of an Arrow string column as in :func:`blocks`, each with its texts as UTF-8 bytes; null is empty."""
+def text_ranges(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges [i, j) of an Arrow string column as in :func:`blocks`."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).tolist()
     start = size = 0
     for i, more in enumerate([*sizes, BLOCK_BYTES + 1]):
         if i > start and size + more > BLOCK_BYTES:
-            yield start, i, utf8(texts.slice(start, i - start))
+            yield start, i
             start, size = i, 0
         size += more + 1
 
 
+def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int, list[bytes]]]:
+    """Ranges as in :func:`text_ranges`, each with its texts as UTF-8 bytes; null is empty."""
+    for start, end in text_ranges(texts):
+        yield start, end, utf8(texts.slice(start, end - start))
+
+
 def utf8(texts) -> list[bytes]:
     """Texts of an Arrow string column as UTF-8 bytes; null is empty."""
     return [b"" if t is None else t for t in texts.cast("binary").to_pylist()]
