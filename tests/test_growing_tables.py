@@ -53,3 +53,9 @@ def test_right_pages_are_settled_by_one_read(spark):
     settled = rows.select("i", _plain_records(_typed_body(F.col("body"), key, fields), key, fields).alias("r")).where("r is not null")
     [row] = settled.collect()
     assert row["i"] == 0 and [(r["station_id"], r["num_bikes_available"]) for r in row["r"]] == [("a", 3), ("b", None)]
+
+
+def test_record_contents_are_compared_by_short_digests(spark):
+    names = spark.createDataFrame([("a", "x" * 1000), ("a", "x" * 1000), ("a", None)], "region_id string, name string")
+    keys = [r[0] for r in names.select(quality._content_key([("region_id", "string"), ("name", "string")])).collect()]
+    assert keys[0] == keys[1] != keys[2] and all(len(k) == 16 for k in keys)

@@ -191,13 +191,14 @@ def unknown_field_inventory(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _content_key(fields) -> F.Column:
+    """Digest of a record's values, which is much smaller to shuffle than they are."""
     cols = []
     for name, kind in fields:
         c = F.col(name)
         if kind == "string_map":
             c = F.map_from_entries(F.array_sort(F.map_entries(c)))
         cols.append(c.alias(name))
-    return F.to_json(F.struct(*cols))
+    return F.unhex(F.md5(F.to_json(F.struct(*cols))))
 
 
 def duplicate_station_records(spark: SparkSession, landing_dir: str) -> DataFrame:
