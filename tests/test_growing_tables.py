@@ -40,8 +40,8 @@ def test_clusters_are_not_broadcast(spark):
     points = spark.createDataFrame([("a", 40.7, -74.0), ("b", 40.701, -74.0), ("c", 40.701, -74.0), ("d", 41.0, -74.0)],
                                    "id string, lat double, lon double")
     found = components_within(points, 300.0)
-    assert "Broadcast" not in _plan(found)
     assert {tuple(r) for r in found.collect()} == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)}
+    assert "Broadcast" not in _plan(found)  # the plan as it ran
 
 
 def test_right_pages_are_settled_by_one_read(spark):
