@@ -5,7 +5,10 @@ from __future__ import annotations
 import collections
 import random
 
+import pytest
+
 from test_trips import model_rides
+from veloledger.operators import areas
 from veloledger.operators.areas import dense_areas
 from veloledger.plans.ride_areas import station_ride_areas
 
@@ -93,3 +96,24 @@ def test_station_areas_count_their_rides(spark, odd):
 
 def test_no_links_no_areas(spark):
     assert dense_areas(spark.createDataFrame([], "a string, b string, n long")).collect() == []
+
+
+def test_busy_nodes_do_not_keep_others_from_joining(spark, monkeypatch):
+    """All of 60 nodes gain most with one of three busy ones, yet many find a partner in the first round."""
+    links = [(f"busy{b}", f"s{i}", 50) for b in range(3) for i in range(60)]
+    links += [(f"s{i}", f"s{(i + 1) % 60}", 10) for i in range(60)]
+    rounds = []
+
+    class Enough(Exception):
+        pass
+
+    def saved(df, name):
+        if name == "area-pairs":
+            rounds.append(df.count())
+            raise Enough
+        return df
+
+    monkeypatch.setattr(areas, "saved", saved)
+    with pytest.raises(Enough):
+        dense_areas(spark.createDataFrame(links, "a string, b string, n long"))
+    assert rounds[0] >= 10

@@ -1,10 +1,13 @@
 """Divide the nodes of a weighted graph into areas with many links inside and few between them.
 
 The quality of a division is its modularity: the share of links inside areas,
-less what chance would give for nodes with as many links. Every area picks the
-neighbour whose joining raises it most; areas that pick each other become one.
-Such pairs are disjoint, so each join brings its full gain however many happen
-at once. Nodes then move to better areas one by one, as long as that helps.
+less what chance would give for nodes with as many links. Every area picks a
+neighbour whose joining raises it much for the size of the larger of the two;
+areas that pick each other become one. Such pairs are disjoint, so each join
+brings its full gain however many happen at once. Picks are spread by chance,
+so that in each round a good part of all areas finds a partner and the number
+of rounds grows with the logarithm of the number of nodes. Nodes then move to
+better areas one by one, as long as that helps.
 """
 
 from __future__ import annotations
@@ -38,22 +41,27 @@ def modularity(links: DataFrame, areas: DataFrame, total: int) -> float:
     return ends.agg(F.sum(F.col("inside") / F.lit(2.0 * total) - share * share)).first()[0] or 0.0
 
 
-def _join_pairs(links: DataFrame, total: int) -> DataFrame | None:
-    """Areas (id, area) after those that pick each other have joined, or None if no join helps."""
+def _pairs_to_join(links: DataFrame, total: int, turn: int) -> DataFrame:
+    """Areas that pick each other: high joins low. No rows if no join helps."""
     around = _both_ways(links)
     ends = around.groupBy("a").agg(F.sum("n").alias("ends"))
     gain = F.col("n") / F.lit(float(total)) - F.col("a_ends") * F.col("b_ends") / F.lit(2.0 * total * total)
+    low, high = F.least("a", "b"), F.greatest("a", "b")
+    # By gain alone all would pick the few busiest areas, which can answer only one of them.
+    luck = F.pmod(F.xxhash64(low, high, F.lit(turn)), F.lit(1024)) / F.lit(1024.0) + F.lit(1.0)
     picked = (around.where("a <> b").join(ends.withColumnRenamed("ends", "a_ends"), "a")
               .join(ends.select(F.col("a").alias("b"), F.col("ends").alias("b_ends")), "b")
               .withColumn("gain", gain).where("gain > 0")
-              # Equal gains are told apart by the pair, so the best pair of all always picks each other.
-              .groupBy("a").agg(F.max(F.struct("gain", F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high")))
-                                .alias("best")))
-    pairs = saved(picked.groupBy("best.low", "best.high").count().where("count = 2").select("low", "high"), "area-pairs")
-    if pairs.isEmpty():
-        return None
-    return ends.select(F.col("a").alias("id")).join(pairs, F.col("id") == F.col("high"), "left").select(
-        "id", F.coalesce("low", "id").alias("area"))
+              .withColumn("worth", F.col("gain") / F.greatest("a_ends", "b_ends") * luck)
+              # Equal worths are told apart by the pair, so the best pair of all always picks each other.
+              .groupBy("a").agg(F.max(F.struct("worth", low.alias("low"), high.alias("high"))).alias("best")))
+    return picked.groupBy("best.low", "best.high").count().where("count = 2").select("low", "high")
+
+
+def _joined(areas: DataFrame, pairs: DataFrame, column: str) -> DataFrame:
+    """``areas`` with the area named in ``column`` replaced by the one it joins."""
+    into = pairs.select(F.col("high").alias(column), F.col("low").alias("_into"))
+    return areas.join(into, column, "left").withColumn(column, F.coalesce("_into", column)).drop("_into")
 
 
 def _move_nodes(links: DataFrame, areas: DataFrame, total: int, turn: int) -> DataFrame:
@@ -83,12 +91,13 @@ def dense_areas(links: DataFrame) -> DataFrame:
     links = saved(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "n"), "links")
     total = links.agg(F.sum("n")).first()[0] or 0
     areas = saved(_both_ways(links).select(F.col("a").alias("id"), F.col("a").alias("area")).distinct(), "areas")
-    between = links
-    while (joined := _join_pairs(between, total)) is not None:
-        joined = saved(joined, "joined-areas")
-        areas = saved(areas.join(joined.select(F.col("id").alias("area"), F.col("area").alias("_into")), "area")
-                      .select("id", F.col("_into").alias("area")), "areas")
-        between = saved(_between_areas(between, joined), "area-links")
+    between, turn = links, 0
+    while not (pairs := saved(_pairs_to_join(between, total, turn), "area-pairs")).isEmpty():
+        areas = saved(_joined(areas, pairs, "area"), "areas")
+        joined = _joined(_joined(between, pairs, "a"), pairs, "b")
+        between = saved(joined.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                        .agg(F.sum("n").alias("n")), "area-links")
+        turn += 1
     quality, idle = modularity(links, areas, total) if total else 0.0, 0
     for turn in range(MOVE_ROUNDS if total else 0):
         moved = saved(_move_nodes(links, areas, total, turn), "areas")
