@@ -9,6 +9,7 @@ import re
 from pyspark.sql import functions as F
 
 from veloledger.operators.parse import GBFS_FEEDS, _plain_records, _typed_body
+from veloledger.operators.sequence import state_intervals
 from veloledger.operators.spatial import components_within
 from veloledger.plans import directory, quality
 from veloledger.schemas import LANDING_SCHEMA
@@ -59,3 +60,14 @@ def test_record_contents_are_compared_by_short_digests(spark):
     names = spark.createDataFrame([("a", "x" * 1000), ("a", "x" * 1000), ("a", None)], "region_id string, name string")
     keys = [r[0] for r in names.select(quality._content_key([("region_id", "string"), ("name", "string")])).collect()]
     assert keys[0] == keys[1] != keys[2] and all(len(k) == 16 for k in keys)
+
+
+def test_intervals_read_and_shuffle_rows_once(spark):
+    """Runs within an hour, over several hours, ended by an hour's first row, and open ones."""
+    states = {0: 0, 10: 1, 20: 1, 30: 0, 50: 1, 70: 1, 200: 1, 250: 0, 310: 1, 370: 0, 400: 1}
+    rows = spark.createDataFrame([("a", AT + dt.timedelta(minutes=m), v, m) for m, v in states.items()],
+                                 "k string, t timestamp, v int, m int")
+    found = state_intervals(rows, "k", "t", F.col("v") == 1, greatest={"last": F.col("m")}, bucket_seconds=3600)
+    assert sorted((r["last"], r["minutes"], r["readings"]) for r in found.collect()) == [
+        (20, 20.0, 2), (200, 200.0, 3), (310, 60.0, 1), (400, None, 1)]
+    assert "Join" not in _plan(found) and _plan(found).split("Initial Plan")[0].count("Scan") == 1

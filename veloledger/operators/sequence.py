@@ -68,35 +68,44 @@ def running_count(df: DataFrame, keys: list[str], order: str, flag: str, out: st
 
 
 def state_intervals(df: DataFrame, key: str, order: str, state: Column,
-                    extra_aggs: dict[str, Column] | None = None,
+                    greatest: dict[str, Column] | None = None,
                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Maximal runs of consecutive rows (per key, in ``order``) where ``state`` holds.
 
-    Returns ``key, started_at, ended_at, minutes, readings`` plus any extra
-    aggregates over the run's rows: ``started_at`` is the run's first
-    ``order`` value, ``ended_at`` the first following row's (NULL when the
-    run reaches the key's last row), ``minutes`` their difference.
+    Returns ``key, started_at, ended_at, minutes, readings`` plus the greatest
+    value of each column of ``greatest`` over the run's rows: ``started_at`` is
+    the run's first ``order`` value, ``ended_at`` the first following row's
+    (NULL when the run reaches the key's last row), ``minutes`` their difference.
 
-    A run starts at a row in state whose previous row is not; the running
-    count of starts numbers the runs, and the row that ends run ``n`` is the
-    first out-of-state row carrying number ``n``. The final grouping by
-    ``(key, run)`` is an ordinary partial aggregation, so a run of any length
-    is combined map-side before the shuffle.
+    Rows are read and shuffled once: each bucket gives its pieces of runs, with
+    the row that ends them. Only pieces that touch a bucket's first or last row
+    can belong together; they are put in order per key, at most three a bucket,
+    while all others stay spread by bucket.
     """
-    d = df.withColumn("_in", F.coalesce(state, F.lit(False)))
-    d = with_previous(d, [key], order, ["_in"], out="_p", bucket_seconds=bucket_seconds)
-    prev_in = F.coalesce(F.col("_p._in"), F.lit(False))
-    d = d.withColumn("_start", F.col("_in") & ~prev_in).withColumn("_end", ~F.col("_in") & prev_in)
-    d = d.where(F.col("_in") | F.col("_end"))
-    d = running_count(d, [key], order, "_start", "_run", bucket_seconds=bucket_seconds)
-    aggs = [
+    greatest = greatest or {}
+    d = _with_bucket(df, order, bucket_seconds).select(
+        key, BUCKET, order, F.coalesce(state, F.lit(False)).alias("_in"), *[c.alias(name) for name, c in greatest.items()])
+    in_bucket = Window.partitionBy(key, BUCKET).orderBy(order)
+    d = d.withColumn("_prev", F.lag("_in").over(in_bucket))
+    starts = F.when(F.col("_in") & ~F.coalesce("_prev", F.lit(False)), F.lit(1)).otherwise(F.lit(0)).cast("long")
+    d = d.withColumn("_piece", F.sum(starts).over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    # A bucket's first row may end a run of the bucket before.
+    d = d.where(F.col("_in") | F.coalesce("_prev", F.lit(True)))
+    pieces = d.groupBy(key, BUCKET, "_piece").agg(
         F.min(F.when(F.col("_in"), F.col(order))).alias("started_at"),
-        F.min(F.when(F.col("_end"), F.col(order))).alias("ended_at"),
+        F.min(F.when(~F.col("_in"), F.col(order))).alias("ended_at"),
         F.count(F.when(F.col("_in"), F.lit(1))).alias("readings"),
-    ]
-    for name, expr in (extra_aggs or {}).items():
-        aggs.append(expr.alias(name))
-    runs = d.groupBy(key, "_run").agg(*aggs).where(F.col("readings") > 0)
+        F.max(F.col("_prev").isNull()).alias("_first"),
+        *[F.max(F.when(F.col("_in"), F.col(name))).alias(name) for name in greatest])
+    whole = ~F.col("_first") & F.col("ended_at").isNotNull()
+    pieces = pieces.withColumn("_lane", F.when(whole, F.col(BUCKET)))
+    in_lane = Window.partitionBy(key, "_lane").orderBy(BUCKET, "_piece")
+    goes_on = F.col("_first") & F.lag(F.col("ended_at").isNull(), 1, False).over(in_lane)
+    pieces = pieces.withColumn("_begins", F.when((F.col("readings") > 0) & ~goes_on, F.lit(1)).otherwise(F.lit(0)).cast("long"))
+    runs = (pieces.withColumn("_run", F.sum("_begins").over(in_lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy(key, "_lane", "_run")
+            .agg(F.min("started_at").alias("started_at"), F.min("ended_at").alias("ended_at"),
+                 F.sum("readings").alias("readings"), *[F.max(name).alias(name) for name in greatest])
+            .where(F.col("readings") > 0))
     minutes = (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(60_000_000.0)
-    return runs.select(key, "started_at", "ended_at", minutes.alias("minutes"), "readings",
-                       *list((extra_aggs or {}).keys()))
+    return runs.select(key, "started_at", "ended_at", minutes.alias("minutes"), "readings", *greatest)
