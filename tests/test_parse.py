@@ -193,6 +193,23 @@ def test_parse_is_one_narrow_stage(spark, small):
     assert "landing_batch" not in plan.split("ReadSchema:")[1]
 
 
+def test_outcome_of_a_message_is_stored_once(spark, small):
+    plan = feed_rows(parse_feed(read_feed(spark, small, "station_status"), "station_status"),
+                     "station_status")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate inline") == 2  # the outcome, then its records
+
+
+def test_string_fields_take_only_strings_however_written(spark):
+    def body(record):
+        return '{"data": {"stations": [{"station_id": "a"}, {%s}]}}' % record
+    reasons, rows = _run(spark, "station_status", [
+        body('"station_id" \n:\t 5'), body('"station\\u005fid": 5'), body('"station_id": "b", "legacy_id":{"x": "y"}'),
+        body('"station_id": "b", "legacy_id": true'), body('"station_id": "b", "legacy_id": null'),
+        body('"station_id": "\\"station_id\\": 5", "other": {"legacy_id": 7}')])
+    assert reasons == ["bad_type"] * 4 + [None] * 2
+    assert sorted(r["station_id"] for r in rows) == ['"station_id": 5', "a", "a", "b"]
+
+
 def test_filter_reaches_scan(spark, small):
     df = read_feed(spark, small, "weather").where(F.col("fetched_at") > F.lit(STAMP))
     assert "GreaterThan(fetched_at" in df._jdf.queryExecution().executedPlan().toString()
