@@ -170,6 +170,15 @@ def test_reprocess_replaces_only_chosen_dates(spark, small, tmp_path):
     assert _equal(table.select(*STATUS_COLUMNS), ingest.ingest_station_status(spark, small))
 
 
+def test_reprocess_judges_messages_once_for_both_tables(spark, small, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(upserts.tables, "replace_dates",
+                        lambda df, *_: plans.append(df._jdf.queryExecution().executedPlan().toString()))
+    day = upserts._ny_dates(spark, small, ["station_status"])[0]
+    upserts.reprocess_status_dates(spark, small, str(tmp_path / "b"), str(tmp_path / "q"), day, day)
+    assert len(plans) == 2 and all("InMemoryTableScan" in plan for plan in plans)
+
+
 def test_replaced_dates_take_effect_whole_or_not_at_all(spark, tmp_path):
     path, one, two = str(tmp_path / "t"), dt.date(2026, 1, 1), dt.date(2026, 1, 2)
 

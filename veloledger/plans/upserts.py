@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from veloledger.functions.timefn import local_date
-from veloledger.operators.parse import feed_rows, parse_feed
+from veloledger.operators.parse import feed_rows, kept_for_writes, parse_feed
 from veloledger.plans.bronze_sql import ny_date as _ny_date_sql
 from veloledger.plans.bronze_sql import with_ctes
 from veloledger.plans.directory import (CURRENT_STATION_DIRECTORY_SQL, DIRECTORY_COLUMNS, _LISTING,
@@ -204,11 +204,14 @@ def reprocess_status_dates(spark: SparkSession, landing_dir: str, bronze_path: s
     """
     dates = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
     msgs = messages_of_ny_dates(spark, landing_dir, "station_status", first, last)
-    parsed = parse_feed(msgs, "station_status")
-    rows = feed_rows(parsed, "station_status").withColumn("ny_date", local_date(EXTRACTED_AT))
-    tables.replace_dates(rows, bronze_path, "ny_date", dates, fmt)
-    rejected = quarantine_rows(parsed, "station_status").withColumn("ny_date", local_date("fetched_at"))
-    tables.replace_dates(rejected, quarantine_path, "ny_date", dates, fmt)
+    parsed = kept_for_writes(parse_feed(msgs, "station_status"))
+    try:
+        rows = feed_rows(parsed, "station_status").withColumn("ny_date", local_date(EXTRACTED_AT))
+        tables.replace_dates(rows, bronze_path, "ny_date", dates, fmt)
+        rejected = quarantine_rows(parsed, "station_status").withColumn("ny_date", local_date("fetched_at"))
+        tables.replace_dates(rejected, quarantine_path, "ny_date", dates, fmt)
+    finally:
+        parsed.unpersist()
 
 
 def reprocess_date_range(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -12,12 +12,11 @@ any other.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from veloledger.operators.parse import feed_rows, parse_feed
+from veloledger.operators.parse import feed_rows, kept_for_writes, parse_feed
 from veloledger.plans.ingest import quarantine_rows
 from veloledger.schemas import (INFORMATION_COLUMNS, REGION_COLUMNS, STATUS_COLUMNS,
                                 WEATHER_COLUMNS)
@@ -56,7 +55,7 @@ def ingest_stream(spark: SparkSession, landing_path: str, feed: str, bronze_path
     messages = messages.where(F.col("feed") == feed)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed(batch, feed).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = kept_for_writes(parse_feed(batch, feed))
         try:
             write_batch_folder(feed_rows(parsed, feed), bronze_path, batch_id, fmt)
             write_batch_folder(quarantine_rows(parsed, feed), quarantine_path, batch_id, fmt)
@@ -71,7 +70,7 @@ def ingest_stream(spark: SparkSession, landing_path: str, feed: str, bronze_path
 
 def fill_table(messages: DataFrame, feed: str, table: str, quarantine_table: str, load: str) -> None:
     """Load a batch of landed messages into named tables; repeating the load adds nothing."""
-    parsed = parse_feed(messages, feed).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = kept_for_writes(parse_feed(messages, feed))
     try:
         tables.load_once(feed_rows(parsed, feed), table, load)
         tables.load_once(quarantine_rows(parsed, feed), quarantine_table, load)
