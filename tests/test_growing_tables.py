@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from veloledger.operators.parse import GBFS_FEEDS, _plain_records, _typed_body
 from veloledger.operators.sequence import state_intervals
 from veloledger.operators.spatial import components_within
-from veloledger.plans import directory, quality
+from veloledger.plans import directory, history, quality, timeseries
 from veloledger.schemas import LANDING_SCHEMA
 
 AT = dt.datetime(2024, 1, 1, 12)
@@ -71,3 +71,38 @@ def test_intervals_read_and_shuffle_rows_once(spark):
     assert sorted((r["last"], r["minutes"], r["readings"]) for r in found.collect()) == [
         (20, 20.0, 2), (200, 200.0, 3), (310, 60.0, 1), (400, None, 1)]
     assert "Join" not in _plan(found) and _plan(found).split("Initial Plan")[0].count("Scan") == 1
+
+
+def _readings(spark, rows):
+    """Status rows of (station, minute, last_reported, bikes, ebikes); the other columns are NULL."""
+    kinds = dict.fromkeys(history.STATUS_COLUMNS, "int") | {
+        "station_id": "string", "last_reported": "bigint", "legacy_id": "string", "_extracted_at": "timestamp"}
+    given = ["station_id", "_extracted_at", "last_reported", "num_bikes_available", "num_ebikes_available"]
+    rows = [dict(zip(given, (k, AT + dt.timedelta(minutes=m), *v))) for k, m, *v in rows]
+    return spark.createDataFrame([tuple(r.get(c) for c in kinds) for r in rows],
+                                 ", ".join(f"{c} {kind}" for c, kind in kinds.items()))
+
+
+COPIES = [("a", 0, 5, 1, 1), ("a", 0, 5, 2, 0), ("a", 0, None, 9, 9), ("a", 10, 4, 3, 1), ("a", 10, 4, 3, 2), ("b", 0, None, None, 7)]
+
+
+def test_history_sorts_and_shuffles_rows_once(spark):
+    found = history.status_history(_readings(spark, COPIES))
+    assert _plan(found).count(" Sort [") == 1 and _plan(found).count(" Exchange ") == 1
+    assert {(r["station_id"], r["num_bikes_available"], r["num_ebikes_available"]) for r in found.collect()} == {
+        ("a", 2, 0), ("a", 3, 2), ("b", None, 7)}
+
+
+def test_history_of_some_values_leaves_the_others_out(spark):
+    found = history.status_history(_readings(spark, COPIES), ["num_bikes_available"])
+    assert found.columns == ["station_id", "num_bikes_available", "_extracted_at"]
+    assert "num_ebikes_available" not in _plan(found).split("Exchange")[0]
+    assert {(r["station_id"], r["num_bikes_available"]) for r in found.collect()} == {("a", 2), ("a", 3), ("b", None)}
+
+
+def test_forecast_looks_up_readings_of_a_given_history(spark):
+    readings = _readings(spark, [("a", 0, 1, 4, 0), ("a", 60, 1, 6, 0)])
+    observations = spark.createDataFrame([(AT, 20.0, 0.5)], "observed_at timestamp, temp double, rain_1h double")
+    found = timeseries.forecast_frame(readings, observations).orderBy("_extracted_at").collect()
+    assert [(r["bikes_now"], r["bikes_change_1h"], r["actual_bikes"], r["is_wet"]) for r in found] == [
+        (4.0, 0.0, 6.0, 1.0), (6.0, 2.0, None, 1.0)]
