@@ -100,6 +100,13 @@ def test_history_of_some_values_leaves_the_others_out(spark):
     assert {(r["station_id"], r["num_bikes_available"]) for r in found.collect()} == {("a", 2), ("a", 3), ("b", None)}
 
 
+def test_latest_readings_need_no_history(spark):
+    found = history.latest_readings(_readings(spark, COPIES))
+    assert _plan(found).count(" Exchange ") == 1
+    assert {(r["station_id"], r["num_bikes_available"], r["num_ebikes_available"]) for r in found.collect()} == {
+        ("a", 3, 2), ("b", None, 7)}
+
+
 def test_forecast_looks_up_readings_of_a_given_history(spark):
     readings = _readings(spark, [("a", 0, 1, 4, 0), ("a", 60, 1, 6, 0)])
     observations = spark.createDataFrame([(AT, 20.0, 0.5)], "observed_at timestamp, temp double, rain_1h double")
