@@ -167,7 +167,7 @@ def station_bike_reconciliation(spark: SparkSession, landing_dir: str) -> DataFr
     """
     key = ["station_id", "ny_date"]
     stock = F.col("num_bikes_available").cast("long") + F.col("num_bikes_disabled")
-    days = (station_status_history(spark, landing_dir)
+    days = (station_status_history(spark, landing_dir, ["num_bikes_available", "num_bikes_disabled"])
             .select("station_id", local_date(EXTRACTED_AT).alias("ny_date"),
                     F.struct(F.col(EXTRACTED_AT).alias("at"), stock.alias("stock")).alias("r"))
             .where(F.col("r.stock").isNotNull())
