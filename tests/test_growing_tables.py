@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from veloledger.operators.parse import GBFS_FEEDS, _plain_records, _typed_body
+from veloledger.operators.parse import GBFS_FEEDS, _plain_records
 from veloledger.operators.sequence import state_intervals
 from veloledger.operators.spatial import components_within
 from veloledger.plans import directory, history, quality, timeseries
@@ -51,7 +51,7 @@ def test_right_pages_are_settled_by_one_read(spark):
     wrong = [[{"station_id": "a", "num_bikes_available": v}] for v in (3.0, True, "3", 2 ** 31)]
     wrong += [[{"station_id": v}] for v in (1, None)] + [[{"station_id": "a", "legacy_id": 1}], [None], [{}]]
     rows = spark.createDataFrame([(i, json.dumps({"data": {key: r}})) for i, r in enumerate([right, *wrong])], "i int, body string")
-    settled = rows.select("i", _plain_records(_typed_body(F.col("body"), key, fields), key, fields).alias("r")).where("r is not null")
+    settled = rows.select("i", _plain_records(F.col("body"), key, fields).alias("r")).where("r is not null")
     [row] = settled.collect()
     assert row["i"] == 0 and [(r["station_id"], r["num_bikes_available"]) for r in row["r"]] == [("a", 3), ("b", None)]
 
